@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..functions.timefmt import duration_micros, to_micros
 from .ordinal import with_ordinal
+from ..defaults import BATCH_ORIGIN_SQL, BATCH_PERIOD_US
 
 MIN_SIZE, MAX_SIZE = 1, 10_000
 
@@ -100,3 +101,17 @@ def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int,
             yield pdf.assign(batch_no=labels)
 
     return staged.mapInPandas(label, out_schema).drop("__t")
+
+
+# Reference SQL (DuckDB) with the default size (10), period (5 minutes) and origin.
+BATCH_BY_SIZE_SQL = """
+WITH pos AS (SELECT DISTINCT partition, "offset" FROM topic_messages)
+SELECT partition, "offset", (row_number() OVER (PARTITION BY partition ORDER BY "offset") - 1) // 10 AS batch_no
+FROM pos"""
+
+BATCH_BY_TIME_SQL = """
+WITH pos AS (SELECT DISTINCT partition, "offset", broker_time FROM topic_messages)
+SELECT partition, "offset",
+       CAST(floor((epoch_us(broker_time) - epoch_us(""" + BATCH_ORIGIN_SQL + """)) / """ + str(BATCH_PERIOD_US) + """)
+            AS BIGINT) AS batch_no
+FROM pos"""

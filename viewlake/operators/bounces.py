@@ -33,3 +33,17 @@ def bounce_flag_audit(raw: DataFrame, threshold_ms: int = BOUNCE_THRESHOLD_MS) -
 
 
 __all__ = ["flag_bounces", "bounce_flag_audit", "bounce_rule", "utc_date"]
+
+
+# Reference SQL (DuckDB) with the 5,000 ms threshold.
+FLAG_BOUNCES_SQL = """
+SELECT kafka_partition, kafka_offset, duration_ms,
+       CASE WHEN duration_ms > 0 AND duration_ms < 5000 THEN 1 ELSE 0 END AS bounce
+FROM raw_views"""
+
+BOUNCE_FLAG_AUDIT_SQL = """
+SELECT event_date, count(*) AS rows, count(*) FILTER (WHERE is_bounce = 1) AS flagged,
+       count(*) FILTER (WHERE duration_ms > 0 AND duration_ms < 5000) AS by_rule,
+       count(*) FILTER (WHERE is_bounce = 1 AND NOT (duration_ms > 0 AND duration_ms < 5000)) AS false_bounce,
+       count(*) FILTER (WHERE is_bounce <> 1 AND duration_ms > 0 AND duration_ms < 5000) AS missed_bounce
+FROM raw_views GROUP BY event_date"""

@@ -9,6 +9,10 @@ from ..functions.timefmt import utc_date
 from .decode import decode_payload
 from .project import project_raw
 from .validate import with_reason
+from ..defaults import NOW_SQL
+from .decode import PAYLOAD_DECODE_CTES
+from .project import RAW_PROJECTION_SQL
+from .validate import TOPIC_REASON_SQL
 
 
 def letters_as_messages(dead_letters: DataFrame) -> DataFrame:
@@ -42,3 +46,29 @@ def dead_letter_trend(dead_letters: DataFrame) -> DataFrame:
     return (letters.groupBy(utc_date("error_time").alias("day"), F.col("error_reason"))
             .agg(F.count(F.lit(1)).alias("letters"),
                  F.count_distinct("kafka_partition").alias("partitions")))
+
+
+# Reference SQL (DuckDB): dead letters decoded like topic payloads.
+_LETTER_POSITIONS = """
+WITH positions AS (
+    SELECT kafka_partition AS partition, kafka_offset AS "offset", NULL::VARCHAR AS msg_key,
+           any_value(raw_message) AS payload, NULL::TIMESTAMP AS broker_time,
+           any_value(error_reason) AS stored_reason
+    FROM dead_letters GROUP BY kafka_partition, kafka_offset
+), """
+
+RECLASSIFY_DEAD_LETTERS_SQL = _LETTER_POSITIONS + PAYLOAD_DECODE_CTES + TOPIC_REASON_SQL + """
+SELECT t.partition AS kafka_partition, t."offset" AS kafka_offset, p.stored_reason, t.reason AS current_reason
+FROM tagged t JOIN positions p USING (partition, "offset")"""
+
+DEAD_LETTER_REPLAY_SQL = _LETTER_POSITIONS + PAYLOAD_DECODE_CTES + TOPIC_REASON_SQL + """
+, replay AS (""" + RAW_PROJECTION_SQL.replace("{processed_time}", NOW_SQL) + """)
+SELECT * FROM replay r
+WHERE NOT EXISTS (SELECT 1 FROM raw_views v WHERE v.kafka_partition = r.kafka_partition
+                                              AND v.kafka_offset = r.kafka_offset)"""
+
+DEAD_LETTER_TREND_SQL = """
+WITH d AS (SELECT DISTINCT * FROM dead_letters)
+SELECT CAST(timezone('UTC', error_time) AS DATE) AS day, error_reason, count(*) AS letters,
+       count(DISTINCT kafka_partition) AS partitions
+FROM d GROUP BY ALL"""

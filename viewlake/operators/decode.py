@@ -62,3 +62,56 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Topic messages with typed event fields; keeps position, key, payload and broker time."""
     return decode_payload(messages, "payload")
+
+
+# Reference SQL (DuckDB) for the decoder: one row per topic position with the
+# same fields. Timestamps are UTC without zone. It is the head of a WITH list;
+# queries continue it with ", name AS (...)".
+TOPIC_POSITIONS_CTE = r"""positions AS (
+    SELECT partition, "offset", any_value(msg_key) AS msg_key, any_value(payload) AS payload,
+           timezone('UTC', any_value(broker_time)) AS broker_time
+    FROM topic_messages GROUP BY partition, "offset"
+)"""
+
+# Decodes the ``payload`` of a CTE named ``positions`` (partition, offset, msg_key, payload, broker_time).
+PAYLOAD_DECODE_CTES = r"""parsed AS (
+    SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+                   THEN payload::JSON END AS j
+    FROM positions
+), typed AS (
+    SELECT *, (j IS NULL
+               OR coalesce(json_type(j, '$.view_duration_ms') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
+               OR coalesce(json_type(j, '$.view_duration_ms') = 'UBIGINT'
+                           AND TRY_CAST(j ->> '$.view_duration_ms' AS BIGINT) IS NULL, false)
+               OR coalesce(json_type(j, '$.is_bounce') NOT IN ('BOOLEAN', 'NULL'), false)) AS malformed
+    FROM parsed
+), fields AS (
+    SELECT partition, "offset", msg_key, broker_time, payload, payload AS raw_message, malformed,
+           CASE WHEN NOT malformed THEN j ->> '$.page_id' END AS page_id,
+           CASE WHEN NOT malformed THEN j ->> '$.user_id' END AS user_id,
+           CASE WHEN NOT malformed THEN TRY_CAST(j ->> '$.view_duration_ms' AS BIGINT) END AS view_duration_ms,
+           CASE WHEN NOT malformed THEN j ->> '$.timestamp' END AS ts_text,
+           CASE WHEN NOT malformed THEN j ->> '$.user_agent' END AS user_agent,
+           CASE WHEN NOT malformed THEN j ->> '$.ip_address' END AS ip_address,
+           CASE WHEN NOT malformed THEN j ->> '$.region' END AS region,
+           CASE WHEN NOT malformed THEN TRY_CAST(j ->> '$.is_bounce' AS BOOLEAN) END AS is_bounce
+    FROM typed
+), decoded AS (
+    SELECT * EXCLUDE (ts_text),
+           CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+           THEN TRY_STRPTIME(substr(ts_text, 1, 19), '%Y-%m-%dT%H:%M:%S')
+                + to_microseconds(CAST(left(rpad(regexp_extract(ts_text, '\.(\d+)', 1), 9, '0'), 6) AS BIGINT))
+                - to_minutes(CASE WHEN ts_text LIKE '%Z' THEN 0
+                             ELSE (CASE WHEN substr(ts_text, -6, 1) = '-' THEN -1 ELSE 1 END)
+                                  * (CAST(substr(ts_text, -5, 2) AS BIGINT) * 60 + CAST(substr(ts_text, -2, 2) AS BIGINT))
+                             END)
+           END AS event_time
+    FROM fields
+)"""
+
+TOPIC_DECODE_SQL = "\nWITH " + TOPIC_POSITIONS_CTE + ", " + PAYLOAD_DECODE_CTES
+
+DECODE_MESSAGES_SQL = TOPIC_DECODE_SQL + """
+SELECT partition, "offset", raw_message, malformed, page_id, user_id, view_duration_ms, event_time,
+       user_agent, ip_address, region, is_bounce
+FROM decoded"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import duration_micros, floor_micros, hour_start, utc_date
 from .dedup import first_copies
+from .decode import TOPIC_DECODE_SQL
+from .validate import TOPIC_REASON_SQL
 
 
 def generated_count(messages: DataFrame, interval="1 minute") -> DataFrame:
@@ -107,3 +109,53 @@ def reject_summary(tagged: DataFrame) -> DataFrame:
     return (per.withColumn("share", F.col("rejected").cast("double") / day_total)
             .filter(F.col("reason").isNotNull())
             .select("day", "reason", "rejected", "share"))
+
+
+# Reference SQL (DuckDB), with the default interval (1 minute) and threshold (1 minute).
+GENERATED_COUNT_SQL = """
+WITH pos AS (SELECT DISTINCT partition, "offset", timezone('UTC', broker_time) AS broker_time FROM topic_messages),
+per AS (SELECT date_trunc('minute', broker_time) AS window_start, count(*) AS generated FROM pos GROUP BY 1)
+SELECT window_start, generated, sum(generated) OVER (ORDER BY window_start) AS running_total FROM per"""
+
+DELIVERY_METRICS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM produce_receipts)
+SELECT partition, count(*) AS attempts, count(DISTINCT msg_seq) AS messages,
+       count(DISTINCT msg_seq) FILTER (WHERE ok) AS delivered, count(*) FILTER (WHERE NOT ok) AS errors,
+       avg(latency_ms) AS avg_latency_ms, max(latency_ms) AS max_latency_ms,
+       quantile_disc(latency_ms, 0.95) AS p95_latency_ms
+FROM r GROUP BY partition"""
+
+SEND_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM produce_receipts)
+SELECT msg_seq, arg_min(partition, (attempt, sent_at, receipt_id)) AS partition,
+       count(DISTINCT attempt)::INTEGER AS attempts, bool_or(ok) AS delivered,
+       CASE WHEN NOT bool_or(ok) THEN arg_max(error, (attempt, sent_at, receipt_id)) END AS last_error,
+       timezone('UTC', min(sent_at)) AS first_sent, timezone('UTC', max(sent_at)) AS last_sent
+FROM r GROUP BY msg_seq"""
+
+PARTITION_THROUGHPUT_SQL = """
+WITH pos AS (SELECT partition, "offset", any_value(payload) AS payload,
+                    timezone('UTC', any_value(broker_time)) AS broker_time FROM topic_messages GROUP BY ALL)
+SELECT partition, date_trunc('hour', broker_time) AS hour, count(*) AS messages,
+       sum(coalesce(octet_length(encode(payload)), 0)) AS payload_bytes,
+       count(*) FILTER (WHERE payload IS NULL OR payload = '') AS empty_payloads
+FROM pos GROUP BY ALL"""
+
+LATE_EVENT_REPORT_SQL = TOPIC_DECODE_SQL + TOPIC_REASON_SQL + """
+, v AS (SELECT broker_time, epoch_us(broker_time) - epoch_us(event_time) AS late_us FROM tagged WHERE reason IS NULL)
+SELECT date_trunc('hour', broker_time) AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE late_us > 60000000) AS late, count(*) FILTER (WHERE late_us < 0) AS future,
+       max(late_us) / 1e6 AS max_lateness_s
+FROM v GROUP BY ALL"""
+
+DUPLICATE_RATE_SQL = TOPIC_DECODE_SQL + TOPIC_REASON_SQL + """
+, v AS (SELECT *, row_number() OVER (PARTITION BY payload ORDER BY broker_time, partition, "offset") AS rn
+        FROM tagged WHERE reason IS NULL)
+SELECT CAST(broker_time AS DATE) AS day, count(*) AS messages, count(*) FILTER (WHERE rn > 1) AS copies,
+       count(*) FILTER (WHERE rn > 1) / count(*) AS copy_share
+FROM v GROUP BY ALL"""
+
+REJECT_SUMMARY_SQL = TOPIC_DECODE_SQL + TOPIC_REASON_SQL + """
+, per AS (SELECT CAST(broker_time AS DATE) AS day, reason, count(*) AS rejected FROM tagged GROUP BY ALL)
+SELECT day, reason, rejected, rejected / sum(rejected) OVER (PARTITION BY day) AS share
+FROM per QUALIFY reason IS NOT NULL"""

@@ -72,3 +72,41 @@ def load_reconciliation(positions: DataFrame, raw: DataFrame, dead_letters: Data
               .unionByName(dead_letters.select(F.col("kafka_partition").alias("partition"),
                                                F.col("kafka_offset").alias("offset"))))
     return below.join(stored, ["partition", "offset"], "left_anti")
+
+
+# Reference SQL (DuckDB).
+OFFSET_LEDGER_SQL = """
+WITH pos AS (SELECT DISTINCT kafka_partition, kafka_offset FROM
+             (SELECT kafka_partition, kafka_offset FROM raw_views
+              UNION ALL SELECT kafka_partition, kafka_offset FROM dead_letters))
+SELECT kafka_partition AS partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS stored, max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS gaps,
+       max(kafka_offset) + 1 AS resume_from
+FROM pos GROUP BY kafka_partition"""
+
+_LATEST_COMMITS = """latest AS (
+    SELECT group_id, partition, arg_max(next_offset, (committed_at, next_offset)) AS committed
+    FROM committed_offsets GROUP BY group_id, partition
+)"""
+
+CONSUMER_LAG_SQL = "WITH " + _LATEST_COMMITS + """,
+pos AS (SELECT DISTINCT partition, "offset" FROM topic_messages)
+SELECT l.group_id, l.partition, l.committed,
+       (SELECT max("offset") + 1 FROM pos p WHERE p.partition = l.partition) AS end_offset,
+       (SELECT count(*) FROM pos p WHERE p.partition = l.partition AND p."offset" >= l.committed) AS lag
+FROM latest l"""
+
+COMMIT_RESETS_SQL = """
+SELECT group_id, partition, timezone('UTC', committed_at) AS committed_at, previous_offset, next_offset,
+       previous_offset - next_offset AS rewind
+FROM (SELECT *, lag(next_offset) OVER (PARTITION BY group_id, partition ORDER BY committed_at, next_offset)
+                AS previous_offset FROM committed_offsets)
+WHERE next_offset < previous_offset"""
+
+LOAD_RECONCILIATION_SQL = "WITH " + _LATEST_COMMITS + """,
+pos AS (SELECT partition, "offset", any_value(payload) AS payload FROM topic_messages GROUP BY ALL)
+SELECT p.partition, p."offset", p.payload
+FROM pos p JOIN latest l ON l.group_id = 'raw-loader' AND l.partition = p.partition
+WHERE p."offset" < l.committed
+  AND NOT EXISTS (SELECT 1 FROM raw_views r WHERE r.kafka_partition = p.partition AND r.kafka_offset = p."offset")
+  AND NOT EXISTS (SELECT 1 FROM dead_letters d WHERE d.kafka_partition = p.partition AND d.kafka_offset = p."offset")"""

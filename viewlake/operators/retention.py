@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.timefmt import month_key, to_micros, ts_literal
 from ..schemas import RAW_COLUMNS
 from ..sources import sinks
+from ..defaults import NOW_SQL
 
 RAW_RETENTION_DAYS = 30
 MINUTE_RETENTION_DAYS = 7
@@ -80,3 +81,18 @@ def expire_raw_table(spark: SparkSession, table_path: str, out_path: str, rollup
 
 __all__ = ["ttl_expire", "ttl_expire_states", "ttl_rollup", "expire_raw_table", "last_expired_date",
            "month_key"]
+
+
+# Reference SQL (DuckDB) with now = the default run time and 30 days of retention.
+TTL_EXPIRE_SQL = """
+SELECT event_date, timezone('UTC', event_time) AS event_time, page_id, user_id, duration_ms, user_agent,
+       ip_address, region, is_bounce, kafka_offset, kafka_partition, timezone('UTC', processed_time) AS processed_time
+FROM raw_views
+WHERE CAST(event_date AS TIMESTAMP) + INTERVAL 30 DAY > """ + NOW_SQL
+
+TTL_ROLLUP_SQL = """
+SELECT event_date, page_id, count(*) AS view_count, sum(duration_ms) AS total_duration,
+       count(DISTINCT user_id) AS unique_users, sum(is_bounce) AS bounce_count
+FROM raw_views
+WHERE NOT (CAST(event_date AS TIMESTAMP) + INTERVAL 30 DAY > """ + NOW_SQL + """)
+GROUP BY ALL"""

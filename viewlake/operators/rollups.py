@@ -99,3 +99,24 @@ def exact_rollup(rows: DataFrame, window, keys: list[str] | None = None) -> Data
                  F.sum("duration_ms").cast("long").alias("total_duration"),
                  F.count_distinct(F.col("user_id")).alias("unique_users"),
                  F.sum("is_bounce").cast("long").alias("bounce_count")))
+
+
+# Reference SQL (DuckDB) over raw_views, in UTC; distinct users are exact.
+_RAW_UTC = """raw AS (SELECT * EXCLUDE (event_time, processed_time), timezone('UTC', event_time) AS event_time,
+                          timezone('UTC', processed_time) AS processed_time FROM raw_views)"""
+
+MERGE_MINUTE_STATES_SQL = "WITH " + _RAW_UTC + """
+SELECT date_trunc('minute', event_time) AS window_start, page_id, count(*) AS view_count,
+       sum(duration_ms) AS total_duration, count(DISTINCT user_id) AS user_estimate,
+       sum(is_bounce) AS bounce_count
+FROM raw GROUP BY ALL"""
+
+UNIQUE_USERS_HOURLY_SQL = "WITH " + _RAW_UTC + """
+SELECT date_trunc('hour', event_time) AS period_start, page_id, count(DISTINCT user_id) AS users
+FROM raw GROUP BY ALL"""
+
+HOUR_ROLLUP_SQL = "WITH " + _RAW_UTC + """
+SELECT date_trunc('hour', event_time) AS window_start, page_id, count(*) AS view_count,
+       sum(duration_ms)::DOUBLE / count(*) AS avg_duration, count(DISTINCT user_id) AS unique_users,
+       100.0 * sum(is_bounce) / count(*) AS bounce_rate
+FROM raw GROUP BY ALL"""

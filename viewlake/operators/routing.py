@@ -59,3 +59,21 @@ def key_routing_skew(spark: SparkSession, messages: DataFrame, n: int = 5, key:
                       F.coalesce(F.try_divide(F.col("messages").cast("double"), total.cast("double")),
                                  F.lit(0.0)).alias("share"),
                       "top_key", "top_key_messages")
+
+
+# Reference SQL (DuckDB) with 5 target partitions; FNV-1a folds over the key's UTF-8 bytes.
+PARTITION_BY_KEY_SQL = """
+WITH pos AS (SELECT partition, "offset", any_value(msg_key) AS msg_key FROM topic_messages GROUP BY ALL),
+hexed AS (SELECT *, hex(encode(coalesce(msg_key, ''))) AS h FROM pos),
+bytes AS (SELECT *, list_transform(range(length(h) // 2), lambda i: ('0x' || substr(h, 2 * i + 1, 2))::BIGINT) AS b
+          FROM hexed)
+SELECT partition, "offset", msg_key,
+       CAST(list_reduce(list_prepend(2166136261::BIGINT, b), lambda acc, x: (xor(acc, x) * 16777619) & 4294967295) % 5
+            AS INTEGER) AS target
+FROM bytes"""
+
+PARTITION_ROUND_ROBIN_SQL = """
+WITH pos AS (SELECT DISTINCT partition, "offset", broker_time FROM topic_messages)
+SELECT partition, "offset",
+       CAST((row_number() OVER (ORDER BY broker_time, partition, "offset") - 1) % 5 AS INTEGER) AS target
+FROM pos"""

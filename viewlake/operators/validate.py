@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..defaults import NOW_SQL as _NOW
 from ..functions.timefmt import ts_literal
+from .decode import TOPIC_DECODE_SQL as _DECODE
 
 MAX_DURATION_MS = 4294967295
 REPLACEMENT_CHAR = "\ufffd"
@@ -81,3 +83,31 @@ def dead_letter_rows(rejected: DataFrame, now) -> DataFrame:
         F.col("offset").cast("long").alias("kafka_offset"),
         F.col("partition").cast("int").alias("kafka_partition"),
     )
+
+
+# Reference SQL (DuckDB): continues the decoder's WITH list with the ordered rules.
+TOPIC_REASON_SQL = r""", tagged AS (
+    SELECT *, CASE
+        WHEN malformed THEN 'malformed_json'
+        WHEN page_id IS NULL OR page_id = '' THEN 'empty_page_id'
+        WHEN view_duration_ms IS NULL OR view_duration_ms <= 0 THEN 'non_positive_duration'
+        WHEN coalesce(contains(user_agent, chr(65533)), false) THEN 'invalid_encoding'
+        WHEN event_time IS NULL THEN 'missing_timestamp'
+        WHEN view_duration_ms > 4294967295 THEN 'duration_overflow'
+    END AS reason
+    FROM decoded
+)"""
+
+VALIDATE_SPLIT_SQL = _DECODE + TOPIC_REASON_SQL + """
+SELECT partition, "offset", reason FROM tagged"""
+
+VALIDATION_ERRORS_SQL = _DECODE + """
+SELECT """ + _NOW + """ AS error_time, raw_message, 'validation_error' AS error_reason,
+       "offset" AS kafka_offset, partition AS kafka_partition
+FROM decoded
+WHERE NOT malformed AND (page_id IS NULL OR page_id = '' OR view_duration_ms IS NULL OR view_duration_ms <= 0)"""
+
+DLQ_TABLE_SINK_SQL = _DECODE + TOPIC_REASON_SQL + """
+SELECT """ + _NOW + """ AS error_time, coalesce(raw_message, '') AS raw_message, reason AS error_reason,
+       "offset" AS kafka_offset, partition AS kafka_partition
+FROM tagged WHERE reason IS NOT NULL"""

@@ -24,6 +24,11 @@ from ..schemas import RAW_COLUMNS
 from ..sources import sinks
 from ..sources.topic import distinct_positions, offset_range_filter
 from .warehouse import Warehouse, commit_offsets, latest_commits, read_commits
+from ..defaults import NOW_SQL
+from ..operators.decode import TOPIC_DECODE_SQL
+from ..operators.dedup import COMPACTED_RAW_CTE
+from ..operators.project import RAW_PROJECTION_SQL
+from ..operators.validate import TOPIC_REASON_SQL
 
 LOADER_GROUP = "raw-loader"
 
@@ -146,3 +151,19 @@ def compact_raw(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame
 
 __all__ = ["ingest", "resume", "compact_raw", "replay_dead_letters", "decode_and_tag", "start_offsets", "load_id_for",
            "LOADER_GROUP"]
+
+
+# Reference SQL (DuckDB) with processed_time = the default run time.
+INGEST_TOPIC_SQL = TOPIC_DECODE_SQL + TOPIC_REASON_SQL + "\n" + RAW_PROJECTION_SQL.replace("{processed_time}", NOW_SQL)
+
+RESUME_INGEST_SQL = TOPIC_DECODE_SQL + TOPIC_REASON_SQL + ", " + COMPACTED_RAW_CTE + """
+, starts AS (SELECT partition, arg_max(next_offset, (committed_at, next_offset)) AS start_offset
+             FROM committed_offsets WHERE group_id = 'raw-loader' GROUP BY partition)
+, fresh AS (""" + RAW_PROJECTION_SQL.replace("{processed_time}", NOW_SQL) + """)
+SELECT event_date, event_time, page_id, user_id, duration_ms, user_agent, ip_address, region, is_bounce,
+       kafka_offset, kafka_partition, processed_time FROM compacted
+UNION ALL
+SELECT f.* FROM fresh f LEFT JOIN starts s ON s.partition = f.kafka_partition
+WHERE (s.start_offset IS NULL OR f.kafka_offset >= s.start_offset)
+  AND NOT EXISTS (SELECT 1 FROM compacted c WHERE c.kafka_partition = f.kafka_partition
+                                              AND c.kafka_offset = f.kafka_offset)"""

@@ -28,15 +28,8 @@ from ..streaming import delivery, ingest as stream_ingest_job, live
 from . import loads, reports
 from .warehouse import Warehouse, run_folder
 
-# Default parameters of the runnable jobs.
-NOW = "2026-03-03T00:00:00Z"
-SEED = 42
-PARTITIONS = 5
-BATCH_SIZE = 10
-BATCH_PERIOD = "5 minutes"
-BATCH_ORIGIN = "2026-01-01T00:00:00Z"
-TOP_K = 10
-LIVE_DELAY = "30 days"
+from ..defaults import (BATCH_ORIGIN, BATCH_PERIOD, BATCH_SIZE, LIVE_DELAY, NOW, PARTITIONS, SEED,
+                        TOP_K)
 
 
 def _positions(spark: SparkSession, root: str) -> DataFrame:

@@ -80,3 +80,11 @@ def read_raw_table(spark: SparkSession, path: str, months: list[int] | None = No
     if months:
         df = df.filter(F.col("event_month").isin([int(m) for m in months]))
     return df
+
+
+# Reference SQL (DuckDB): what reading the stored raw table back gives.
+RAW_TABLE_SINK_SQL = """
+SELECT event_date, timezone('UTC', event_time) AS event_time, page_id, user_id, duration_ms, user_agent,
+       ip_address, region, is_bounce, kafka_offset, kafka_partition, timezone('UTC', processed_time) AS processed_time,
+       CAST(year(event_date) * 100 + month(event_date) AS INTEGER) AS event_month
+FROM raw_views"""

@@ -47,3 +47,10 @@ def topic_source(messages: DataFrame, start: Mapping[int, int] | None = None,
                  end: Mapping[int, int] | None = None) -> DataFrame:
     """Messages with ``start <= offset < end`` per named partition, one row per position."""
     return distinct_positions(messages.filter(offset_range_filter(start, end)))
+
+
+# Reference SQL (DuckDB) for reading the whole topic, one row per position.
+TOPIC_SOURCE_SQL = """
+SELECT partition, "offset", any_value(msg_key) AS msg_key, any_value(payload) AS payload,
+       timezone('UTC', any_value(broker_time)) AS broker_time
+FROM topic_messages GROUP BY partition, "offset\""""
