@@ -5,7 +5,7 @@ column, which catches bad syntax, single quotes, a non-object root and fields
 of the wrong JSON type (a duration that is not an integer, a non-boolean
 bounce flag). Spark's parser stops after the first value, so a second cheap
 parse of ``[payload]`` into an array of empty structs checks that the payload
-holds exactly one JSON value, and a pattern check that it is braced. All three
+holds exactly one JSON value, and the trimmed text must open and close with braces. All three
 stay in the JVM.
 """
 
@@ -23,19 +23,16 @@ _PARSE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_FIELDS]
                              + [T.StructField(_CORRUPT, T.StringType())])
 _SHAPE_SCHEMA = T.ArrayType(T.StructType([]))
 _STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-_BRACED = r"^\s*\{[\s\S]*\}\s*$"
+_JSON_SPACE = " \t\n\r"
 
 EVENT_OUTPUT = ["page_id", "user_id", "view_duration_ms", "event_time", "user_agent", "ip_address",
                 "region", "is_bounce"]
 
 
-def malformed_flag(payload: Column, parsed: Column) -> Column:
-    """True when the payload is not one complete, well-typed JSON object."""
-    one_value = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), _SHAPE_SCHEMA,
-                            {"allowSingleQuotes": "false"})
-    return (payload.isNull() | parsed.isNull() | parsed[_CORRUPT].isNotNull()
-            | ~payload.rlike(_BRACED)
-            | F.coalesce(F.size(one_value) != 1, F.lit(True)))
+def _one_value_count(payload: Column) -> Column:
+    """How many JSON values the payload holds at top level (null when it is not JSON)."""
+    return F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), _SHAPE_SCHEMA,
+                              {"allowSingleQuotes": "false"}))
 
 
 def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -43,20 +40,29 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
 
     Event fields are null for malformed payloads. ``event_time`` is the RFC 3339
     timestamp in UTC truncated to microseconds, null when absent or not RFC 3339.
+
+    Both parses run inside a one-row ``inline`` generator: filters on decoded
+    fields (such as validation rules) cannot be pushed below a generator, so the
+    JSON is parsed once per row instead of once per rule that reads a field.
     """
     p = F.col(payload)
-    parsed = F.from_json(p, _PARSE_SCHEMA, _STRICT)
-    staged = df.withColumn("__parsed", parsed)
-    bad = malformed_flag(p, F.col("__parsed"))
+    parsed = F.struct(F.from_json(p, _PARSE_SCHEMA, _STRICT).alias("__parsed"),
+                      _one_value_count(p).alias("__values"))
+    staged = df.select("*", F.inline(F.array(parsed)))
+    parsed_col = F.col("__parsed")
+    trimmed = F.btrim(p, F.lit(_JSON_SPACE))
+    braced = trimmed.startswith("{") & trimmed.endswith("}")
+    bad = (p.isNull() | parsed_col.isNull() | parsed_col[_CORRUPT].isNotNull() | ~braced
+           | F.coalesce(F.col("__values") != 1, F.lit(True)))
     staged = staged.withColumn("raw_message", p).withColumn("malformed", bad)
     fields = {}
     for name, _ in EVENT_FIELDS:
-        value = F.when(~F.col("malformed"), F.col("__parsed")[name])
+        value = F.when(~F.col("malformed"), parsed_col[name])
         if name == "timestamp":
             fields["event_time"] = parse_rfc3339(value)
         else:
             fields[name] = value
-    return staged.withColumns(fields).drop("__parsed")
+    return staged.withColumns(fields).drop("__parsed", "__values")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

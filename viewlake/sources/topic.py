@@ -12,12 +12,15 @@ POSITION = ["partition", "offset"]
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset); rows at one position are identical copies.
+    """One row per (partition, offset).
 
-    A hash aggregate on the position: the keys are near-unique, so the shuffle
-    is even whatever the skew of pages or visitors.
+    Rows at one position are identical copies (a replayed landing folder), so a
+    plain ``distinct`` removes them. It plans as a hash aggregate with map-side
+    combining; grouping on every column keeps the shuffle even whatever the
+    skew of pages or visitors, and avoids the sort that ``first()`` over a
+    string would force.
     """
-    return messages.dropDuplicates(POSITION)
+    return messages.distinct()
 
 
 def offset_range_filter(start: Mapping[int, int] | None = None,
