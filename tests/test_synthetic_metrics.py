@@ -72,3 +72,36 @@ def test_send_outcomes_and_delivery(spark):
     d = {r["partition"]: r for r in metrics.delivery_metrics(receipts).collect()}
     assert d[0]["attempts"] == 2 and d[0]["delivered"] == 1 and d[0]["errors"] == 1
     assert d[1]["delivered"] == 0 and d[1]["p95_latency_ms"] == 5
+
+
+def test_gen_page_views_fields(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    periods = spark.createDataFrame([(1, t0, t0 + dt.timedelta(seconds=120), "pick")],
+                                    "period_id long, starts_at timestamp, ends_at timestamp, mode string")
+    events = synthetic.traffic_events(periods, 5)
+    views = synthetic.gen_page_views(events, ["period_id", "tick", "event_index"], 5, pages=20, users=500)
+    n = views.count()
+    assert n == events.count() > 0
+    assert views.select("page_id").distinct().count() <= 20
+    assert views.filter(F.col("is_bounce") != (F.col("view_duration_ms") < 5000)).count() == 0
+    assert views.filter((F.col("view_duration_ms") < 1) | (F.col("view_duration_ms") > 600000)).count() == 0
+    share = views.filter("is_bounce").count() / n
+    assert abs(share - 0.1) < 0.03
+    assert set(r[0] for r in views.select("region").distinct().collect()) <= set(synthetic.REGIONS)
+    again = synthetic.gen_page_views(synthetic.traffic_events(periods.repartition(4), 5),
+                                     ["period_id", "tick", "event_index"], 5, pages=20, users=500)
+    assert views.exceptAll(again).count() == 0
+
+
+def test_topic_sink_routes_and_numbers(spark, tmp_path):
+    from viewlake.operators.routing import partition_by_key
+    from viewlake.sources.sinks import write_topic
+    msgs = spark.range(500).select((F.col("id") % 37).cast("string").alias("msg_key"),
+                                   F.concat(F.lit("m"), F.col("id")).alias("payload"), F.col("id").alias("seq"))
+    out = write_topic(msgs, str(tmp_path / "topic"), 5, "2024-01-01T00:00:00Z", ["seq"])
+    assert out.count() == 500
+    per = out.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                       F.count("*").alias("n")).collect()
+    assert all(r["lo"] == 0 and r["hi"] == r["n"] - 1 for r in per)
+    want = partition_by_key(msgs, "msg_key", 5).select("payload", F.col("target").alias("partition"))
+    assert out.select("payload", "partition").exceptAll(want).count() == 0

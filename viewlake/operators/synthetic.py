@@ -68,7 +68,12 @@ def period_problems(periods: DataFrame) -> DataFrame:
 
 
 def gen_traffic_profile(periods: DataFrame, seed: int = 42) -> DataFrame:
-    """Synthetic event times: ticks every 100 ms of each usable period, events per tick by mode.
+    """Synthetic event times: ticks every 100 ms of each usable period, events per tick by mode."""
+    return traffic_events(periods, seed).select("period_id", "event_time")
+
+
+def traffic_events(periods: DataFrame, seed: int = 42) -> DataFrame:
+    """One row per synthetic event: period_id, tick, event index within the tick, event_time.
 
     Periods are first cut into chunks of 600 ticks and redistributed, so a long
     period is expanded by many tasks; each tick's count is a seeded draw.
@@ -90,7 +95,56 @@ def gen_traffic_profile(periods: DataFrame, seed: int = 42) -> DataFrame:
                                                        "period_id", "__tick") + PEAK_MIN)
              .otherwise(F.when(u < NIGHT_P, 1).otherwise(0))).cast("int")
     events = ticks.withColumn("__k", count).filter(F.col("__k") > 0)
-    events = events.withColumn("__e", F.explode(F.array_repeat(F.lit(1), F.col("__k"))))
+    events = events.select("*", F.posexplode(F.array_repeat(F.lit(1), F.col("__k"))).alias("event_index", "__one"))
     return events.select(
-        "period_id",
+        "period_id", F.col("__tick").alias("tick"), F.col("event_index").cast("int"),
         F.timestamp_micros(F.col("__start") + F.col("__tick") * F.lit(TICK_MICROS)).alias("event_time"))
+
+
+# The four user agents and four regions the source draws from, in its order.
+USER_AGENTS = [
+    "Mozilla/5.0 (Macintosh; Intel Mac OS X 10_15_7)",
+    "Mozilla/5.0 (Windows NT 10.0; Win64; x64)",
+    "Mozilla/5.0 (iPhone; CPU iPhone OS 17_0 like Mac OS X)",
+    "Mozilla/5.0 (Linux; Android 14)",
+]
+REGIONS = ["EU", "US", "APAC", "LATAM"]
+BOUNCE_MAX_MS = 4999
+VIEW_MIN_MS, VIEW_MAX_MS = 10_000, 600_000
+
+
+def _uuid_text(h: "F.Column") -> "F.Column":
+    """A UUID-shaped string from an md5 hex digest."""
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def gen_page_views(events: DataFrame, ids: list[str], seed: int = 42, pages: int | None = 1000,
+                   users: int | None = 100_000, bounce_rate: float = 0.1) -> DataFrame:
+    """Fill each synthetic event (with an ``event_time``) with seeded page-view fields.
+
+    ``pages`` and ``users`` bound the id cardinality (None: a fresh id per event,
+    as the source does). A share ``bounce_rate`` of views last 1 to 4,999 ms and
+    are bounces; the rest last 10 to 600 s.
+    """
+    def pick_id(field: str, n: int | None) -> "F.Column":
+        draw = seeded_hash(seed, field, *ids) if n is None else seeded_int(seed, field, n, *ids)
+        return _uuid_text(F.md5(F.concat_ws(":", F.lit(seed), F.lit(field), draw.cast("string"))))
+
+    bounce = seeded_unit(seed, "bounce", *ids) < F.lit(float(bounce_rate))
+    short = seeded_int(seed, "short", BOUNCE_MAX_MS, *ids) + 1
+    long_ = seeded_int(seed, "long", VIEW_MAX_MS - VIEW_MIN_MS + 1, *ids) + VIEW_MIN_MS
+    ip_parts = [seeded_int(seed, f"ip{i}", 256, *ids).cast("string") for i in range(4)]
+    agents = F.array(*[F.lit(a) for a in USER_AGENTS])
+    regions = F.array(*[F.lit(r) for r in REGIONS])
+    return events.select(
+        *ids,
+        pick_id("page", pages).alias("page_id"),
+        pick_id("user", users).alias("user_id"),
+        F.when(bounce, short).otherwise(long_).cast("long").alias("view_duration_ms"),
+        F.col("event_time"),
+        F.element_at(agents, (seeded_int(seed, "agent", len(USER_AGENTS), *ids) + 1).cast("int")).alias("user_agent"),
+        F.concat_ws(".", *ip_parts).alias("ip_address"),
+        F.element_at(regions, (seeded_int(seed, "region", len(REGIONS), *ids) + 1).cast("int")).alias("region"),
+        bounce.alias("is_bounce"),
+    )

@@ -310,6 +310,17 @@ def run_gen_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
     return synthetic.gen_traffic_profile(read_table(spark, root, TRAFFIC_PERIODS), SEED)
 
 
+def run_gen_page_views(spark: SparkSession, root: str) -> DataFrame:
+    events = synthetic.traffic_events(read_table(spark, root, TRAFFIC_PERIODS), SEED)
+    return synthetic.gen_page_views(events, ["period_id", "tick", "event_index"], SEED)
+
+
+def run_topic_sink(spark: SparkSession, root: str) -> DataFrame:
+    messages = encode_messages(_raw(spark, root), keep=("event_time",))
+    return sinks.write_topic(messages, run_folder(spark, "topic_sink"), PARTITIONS, NOW,
+                             ["event_time", "kafka_partition", "kafka_offset"])
+
+
 # Streams ---------------------------------------------------------------------------------------------------
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:

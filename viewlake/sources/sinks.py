@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import month_key
+from ..functions.timefmt import month_key, ts_literal
+from ..operators.ordinal import with_ordinal
+from ..operators.routing import partition_by_key
 from pyspark.sql import types as T
 
 from ..schemas import DEAD_LETTER_COLUMNS, MINUTE_STATE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
@@ -61,6 +63,29 @@ def write_dead_letters(letters: DataFrame, path: str, load_id: str | None = None
     _writer(out, [], load_id).parquet(path)
 
 
+def write_topic(messages: DataFrame, path: str, partitions: int, sent_at, order: list[str]) -> DataFrame:
+    """Publish keyed messages to a file-backed topic, one folder per partition.
+
+    Each message is routed by the FNV-1a hash of its key; offsets are dense per
+    partition in ``order``; ``broker_time`` is ``sent_at``. Appends, and returns
+    the written messages as they read back.
+    """
+    routed = partition_by_key(messages, "msg_key", partitions, "partition")
+    numbered = with_ordinal(routed, ["partition", *order], "__g")
+    base = numbered.groupBy("partition").agg(F.min("__g").alias("__base"))
+    # One row per topic partition: bounded by ``partitions``.
+    out = (numbered.join(F.broadcast(base), "partition")
+           .select("partition", (F.col("__g") - F.col("__base")).alias("offset"), "msg_key", "payload",
+                   ts_literal(sent_at).alias("broker_time")))
+    out.write.mode("append").partitionBy("partition").parquet(path)
+    return spark_read_topic(messages.sparkSession, path)
+
+
+def spark_read_topic(spark: SparkSession, path: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    return df.select("partition", "offset", "msg_key", "payload", "broker_time")
+
+
 def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
