@@ -90,7 +90,8 @@ def _hybrid_model(times, size, period, origin=0):
     return out
 
 
-def test_hybrid_matches_sequential_model_on_random_lanes(spark):
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 37, 5])
+def test_hybrid_matches_sequential_model_on_random_lanes(spark, chunk_rows):
     rng = random.Random(5)
     rows, expected = [], {}
     for lane in range(4):
@@ -103,7 +104,7 @@ def test_hybrid_matches_sequential_model_on_random_lanes(spark):
             rows.append((lane, i, EPOCH + dt.timedelta(seconds=s)))
             expected[(lane, i)] = b
     df = spark.createDataFrame(rows, "partition int, offset long, broker_time timestamp")
-    out = batch_hybrid(df, "partition", "broker_time", "offset", 4, 10, EPOCH)
+    out = batch_hybrid(df, "partition", "broker_time", "offset", 4, 10, EPOCH, chunk_rows=chunk_rows)
     assert {(r["partition"], r["offset"]): r["batch_no"] for r in out.collect()} == expected
 
 

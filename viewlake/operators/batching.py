@@ -2,16 +2,13 @@
 
 Size batches need a dense row number per lane; it comes from a distributed
 ordinal, not a window over the whole lane. Time batches are arithmetic on the
-arrival time. Hybrid batches are sequential by nature (a size close restarts
-the timer), so each lane is scanned in order by ``mapInPandas`` over a sorted
-partition with constant state per lane: memory stays bounded by one Arrow
-batch, and lanes run in parallel.
+arrival time. Hybrid batches follow a sequential rule (a size close restarts
+the timer); they are computed chunk-parallel with state propagation between
+chunks, so a hot lane is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -84,34 +81,94 @@ def hybrid_labels(times_us: np.ndarray, lanes: np.ndarray, size: int, period_us:
     return out, state
 
 
-def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int, period, origin) -> DataFrame:
-    """Close a batch at ``size`` rows or at the next tick; a size close restarts the timer."""
+CHUNK_ROWS = 1_000_000
+MAX_ROUNDS = 8
+NO_DEADLINE = -(1 << 62)
+_SUMMARY = "__chunk long, out_anchor long, out_deadline long, out_count long, opened long"
+
+
+def _run_chunk(pdf: pd.DataFrame, size: int, period_us: int, origin_us: int) -> tuple[np.ndarray, tuple]:
+    """Hybrid labels of one chunk (0 = the batch open when it starts) and its outgoing state."""
+    deadline = int(pdf["in_deadline"].iloc[0])
+    state = {0: (int(pdf["in_anchor"].iloc[0]), None if deadline == NO_DEADLINE else deadline,
+                 int(pdf["in_count"].iloc[0]), 0)}
+    local, state = hybrid_labels(pdf["__t"].to_numpy(), np.zeros(len(pdf), dtype=np.int64), size, period_us,
+                                 origin_us, state)
+    anchor, out_deadline, count, opened = state[0]
+    return local, (anchor, NO_DEADLINE if out_deadline is None else out_deadline, count, opened)
+
+
+def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int, period, origin,
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Close a batch at ``size`` rows or at the next tick; a size close restarts the timer.
+
+    The rule is sequential within a lane, but its state (anchor, deadline, open
+    count) resynchronises at every size close. Rows are numbered in (lane, time,
+    order) by a distributed ordinal and cut into chunks of at most
+    ``chunk_rows``. Every chunk runs in parallel from a guessed incoming state;
+    the true incoming states are propagated over the small per-chunk table and
+    only chunks whose incoming state changed run again, until nothing changes
+    (lanes that have not settled after a few rounds finish chunk by chunk). A
+    last parallel pass labels the rows, offset by a prefix sum of the batches
+    each chunk opened. The result is exact and no task holds more than a chunk.
+    """
     size = _check_size(size)
     period_us = _check_period(period)
     origin_us = to_micros(origin)
-    staged = (df.withColumn("__t", F.unix_micros(F.col(time_col)))
-              .repartition(F.col(lane)).sortWithinPartitions(lane, "__t", order))
-    out_schema = T.StructType(list(staged.schema.fields) + [T.StructField("batch_no", T.LongType())])
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        for pdf in batches:
-            labels, state = hybrid_labels(pdf["__t"].to_numpy(), pdf[lane].to_numpy(), size, period_us,
-                                          origin_us, state)
-            yield pdf.assign(batch_no=labels)
-
-    return staged.mapInPandas(label, out_schema).drop("__t")
-
-
-# Reference SQL (DuckDB) with the default size (10), period (5 minutes) and origin.
-BATCH_BY_SIZE_SQL = """
-WITH pos AS (SELECT DISTINCT partition, "offset" FROM topic_messages)
-SELECT partition, "offset", (row_number() OVER (PARTITION BY partition ORDER BY "offset") - 1) // 10 AS batch_no
-FROM pos"""
-
-BATCH_BY_TIME_SQL = """
-WITH pos AS (SELECT DISTINCT partition, "offset", broker_time FROM topic_messages)
-SELECT partition, "offset",
-       CAST(floor((epoch_us(broker_time) - epoch_us(""" + BATCH_ORIGIN_SQL + """)) / """ + str(BATCH_PERIOD_US) + """)
-            AS BIGINT) AS batch_no
-FROM pos"""
+    spark = df.sparkSession
+    rows = with_ordinal(df.withColumn("__t", F.unix_micros(F.col(time_col))), [lane, "__t", order], "__g")
+    rows = rows.withColumn("__chunk", F.floor(F.col("__g") / F.lit(int(chunk_rows))).cast("long")).drop("__g")
+    lane_type = rows.schema[lane].dataType.simpleString()
+    # One row per chunk reaches the driver: bounded by rows / chunk_rows.
+    chunks = sorted((r[0], r[1]) for r in rows.select(lane, "__chunk").distinct().collect())
+    state_schema = f"`{lane}` {lane_type}, __chunk long, in_anchor long, in_deadline long, in_count long"
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["__t", order], kind="stable")
+        _, out = _run_chunk(pdf, size, period_us, origin_us)
+        return pd.DataFrame([(pdf[lane].iloc[0], int(pdf["__chunk"].iloc[0]), *out)],
+                            columns=[lane, "__chunk", "out_anchor", "out_deadline", "out_count", "opened"])
+
+    def run(which: list) -> dict:
+        states = spark.createDataFrame([(c[0], c[1], *incoming[c]) for c in which], state_schema)
+        # ``states`` holds one row per chunk being run.
+        got = (rows.join(F.broadcast(states), [lane, "__chunk"]).groupBy(lane, "__chunk")
+               .applyInPandas(summarise, f"`{lane}` {lane_type}, " + _SUMMARY).collect())
+        return {(r[0], r["__chunk"]): (r["out_anchor"], r["out_deadline"], r["out_count"], r["opened"])
+                for r in got}
+
+    incoming = {c: (origin_us, NO_DEADLINE, 0) for c in chunks}
+    outgoing: dict = {}
+    pending = list(chunks)
+    for _ in range(MAX_ROUNDS):
+        if not pending:
+            break
+        outgoing.update(run(pending))
+        pending = []
+        for prev, cur in zip(chunks, chunks[1:]):
+            if prev[0] == cur[0] and incoming[cur] != outgoing[prev][:3]:
+                incoming[cur] = outgoing[prev][:3]
+                pending.append(cur)
+    for prev, cur in zip(chunks, chunks[1:]):
+        if prev[0] == cur[0] and (cur in pending or incoming[cur] != outgoing[prev][:3]):
+            incoming[cur] = outgoing[prev][:3]
+            outgoing.update(run([cur]))
+
+    offsets, base, last_lane = [], -1, object()
+    for c in chunks:
+        if c[0] != last_lane:
+            base, last_lane = -1, c[0]
+        offsets.append((c[0], c[1], *incoming[c], base))
+        base += outgoing[c][3]
+    states = spark.createDataFrame(offsets, state_schema + ", __base long")
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField("batch_no", T.LongType())])
+    columns = df.columns
+
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["__t", order], kind="stable")
+        local, _ = _run_chunk(pdf, size, period_us, origin_us)
+        return pdf[columns].assign(batch_no=pdf["__base"].to_numpy() + local)
+
+    # ``states`` holds one row per chunk.
+    return (rows.join(F.broadcast(states), [lane, "__chunk"]).groupBy(lane, "__chunk")
+            .applyInPandas(label, out_schema))
