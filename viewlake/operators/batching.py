@@ -139,7 +139,9 @@ def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int,
 
     incoming = {c: (origin_us, NO_DEADLINE, 0) for c in chunks}
     outgoing: dict = {}
-    pending = list(chunks)
+    # Only a chunk followed by another of its lane needs its outgoing state.
+    has_next = {prev for prev, cur in zip(chunks, chunks[1:]) if prev[0] == cur[0]}
+    pending = [c for c in chunks if c in has_next]
     for _ in range(MAX_ROUNDS):
         if not pending:
             break
@@ -148,18 +150,24 @@ def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int,
         for prev, cur in zip(chunks, chunks[1:]):
             if prev[0] == cur[0] and incoming[cur] != outgoing[prev][:3]:
                 incoming[cur] = outgoing[prev][:3]
-                pending.append(cur)
+                if cur in has_next:
+                    pending.append(cur)
+    pending_set = set(pending)
     for prev, cur in zip(chunks, chunks[1:]):
-        if prev[0] == cur[0] and (cur in pending or incoming[cur] != outgoing[prev][:3]):
+        if prev[0] != cur[0]:
+            continue
+        if incoming[cur] != outgoing[prev][:3] or cur in pending_set:
             incoming[cur] = outgoing[prev][:3]
-            outgoing.update(run([cur]))
+            if cur in has_next:
+                outgoing.update(run([cur]))
 
     offsets, base, last_lane = [], -1, object()
     for c in chunks:
         if c[0] != last_lane:
             base, last_lane = -1, c[0]
         offsets.append((c[0], c[1], *incoming[c], base))
-        base += outgoing[c][3]
+        if c in has_next:
+            base += outgoing[c][3]
     states = spark.createDataFrame(offsets, state_schema + ", __base long")
     out_schema = T.StructType(list(df.schema.fields) + [T.StructField("batch_no", T.LongType())])
     columns = df.columns
