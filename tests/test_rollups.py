@@ -72,3 +72,17 @@ def test_coarser_user_counts_are_not_sums(spark):
 def test_bounce_threshold(spark):
     df = spark.createDataFrame([(d,) for d in [4999, 5000, 1, 0, -5]], "duration_ms long")
     assert [r["bounce"] for r in flag_bounces(df).collect()] == [1, 0, 1, 0, 0]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    utc = sorted(rollups.hour_rollup(rollups.minute_states(_raw(spark))).collect())
+    utc_states = sorted(rollups.minute_states(_raw(spark)).select("window_start", "page_id").collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(rollups.hour_rollup(rollups.minute_states(_raw(spark))).collect())
+        other_states = sorted(rollups.minute_states(_raw(spark)).select("window_start", "page_id").collect())
+        dates = {r[0] for r in _raw(spark).select("event_date").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc and other_states == utc_states
+    assert dates == {dt.date(2024, 1, 1)}

@@ -61,11 +61,16 @@ def date_start(d: Column | str) -> Column:
 
 
 def month_key(d: Column | str) -> Column:
-    """``year * 100 + month`` of a date or timestamp (UTC)."""
+    """``year * 100 + month`` of a date."""
     c = _col(d)
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
+def utc_month_key(ts: Column | str) -> Column:
+    """``year * 100 + month`` of a timestamp's UTC date."""
+    return month_key(utc_date(ts))
+
+
 def truncate_millis(ts: Column | str) -> Column:
     """Cut a timestamp to whole milliseconds (towards the past)."""
     return floor_micros(ts, 1000)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import month_key, ts_literal
+from ..functions.timefmt import month_key, ts_literal, utc_month_key
 from ..operators.ordinal import with_ordinal
 from ..operators.routing import partition_by_key
 from pyspark.sql import types as T
@@ -46,7 +46,7 @@ def write_raw_table(raw: DataFrame, path: str, load_id: str | None = None) -> No
 
 def write_minute_states(states: DataFrame, path: str, load_id: str | None = None) -> None:
     """Store minute states by month of window_start, sorted by window and page."""
-    out = states.select(*MINUTE_STATE_COLUMNS).withColumn("event_month", month_key("window_start"))
+    out = states.select(*MINUTE_STATE_COLUMNS).withColumn("event_month", utc_month_key("window_start"))
     out = out.repartitionByRange("event_month", *STATE_SORT).sortWithinPartitions("event_month", *STATE_SORT)
     _writer(out, ["event_month"], load_id).parquet(path)
 
