@@ -105,3 +105,19 @@ def test_stream_ingest_equals_batch_ingest(spark, landing):
     assert raw.count() + letters.count() == distinct_positions(topic).count()
     merged = ingest.stored_minute_states(spark, wh)
     assert merged.agg(F.sum("view_count")).collect()[0][0] == raw.count()
+
+
+def test_stream_ingest_restart_has_no_loss_or_double_rows(spark, sf0001, tmp_path):
+    topic = read_topic(spark, sf0001)
+    folder = str(tmp_path / "landing_restart")
+    wh = Warehouse.fresh(spark, "test-stream-restart")
+    cut = F.lit("2026-02-25").cast("timestamp")
+    _land(spark, folder, topic.filter(F.col("broker_time") < cut))
+    first = ingest.stream_ingest(spark, topic_stream(spark, folder), wh, dedup_delay="30 days").count()
+    # The second file replays a day of messages already loaded, then continues.
+    _land(spark, folder, topic.filter(F.col("broker_time") >= F.lit("2026-02-24").cast("timestamp")))
+    raw = ingest.stream_ingest(spark, topic_stream(spark, folder), wh, dedup_delay="30 days")
+    letters = spark.read.parquet(wh.dead_letters)
+    assert raw.count() > first
+    assert raw.count() == raw.select("kafka_partition", "kafka_offset").distinct().count()
+    assert raw.count() + letters.count() == distinct_positions(topic).count()
