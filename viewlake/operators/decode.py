@@ -54,15 +54,15 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     braced = trimmed.startswith("{") & trimmed.endswith("}")
     bad = (p.isNull() | parsed_col.isNull() | parsed_col[_CORRUPT].isNotNull() | ~braced
            | F.coalesce(F.col("__values") != 1, F.lit(True)))
-    staged = staged.withColumn("raw_message", p).withColumn("malformed", bad)
-    fields = {}
+    staged = staged.select("*", F.inline(F.array(F.struct(bad.alias("__malformed")))))
+    fields = [p.alias("raw_message"), F.col("__malformed").alias("malformed")]
     for name, _ in EVENT_FIELDS:
-        value = F.when(~F.col("malformed"), parsed_col[name])
-        if name == "timestamp":
-            fields["event_time"] = parse_rfc3339(value)
-        else:
-            fields[name] = value
-    return staged.withColumns(fields).drop("__parsed", "__values")
+        value = F.when(~F.col("__malformed"), parsed_col[name])
+        fields.append(parse_rfc3339(value).alias("event_time") if name == "timestamp" else value.alias(name))
+    # A second one-row generator materialises the decoded fields, so later
+    # filters read them as plain columns instead of re-deriving them.
+    decoded = staged.select("*", F.inline(F.array(F.struct(*fields))))
+    return decoded.drop("__parsed", "__values", "__malformed")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
