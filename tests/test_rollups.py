@@ -86,3 +86,22 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc and other_states == utc_states
     assert dates == {dt.date(2024, 1, 1)}
+
+
+def test_top_pages_daily_any_bucket_count_matches_brute_force(spark, sf0001):
+    import pandas as pd
+    from viewlake.plans.reports import top_pages_daily
+
+    raw = spark.read.parquet(f"{sf0001}/raw_views.parquet")
+    pdf = raw.select("kafka_partition", "kafka_offset", "processed_time", "event_date", "page_id").toPandas()
+    first = pdf.sort_values("processed_time").drop_duplicates(["kafka_partition", "kafka_offset"])
+    views = first.groupby(["event_date", "page_id"]).size().rename("views").reset_index()
+    views["key"] = views["page_id"].map(lambda p: p.encode("utf-8"))
+    expected = set()
+    for day, grp in views.groupby("event_date"):
+        grp = grp.sort_values("key").sort_values("views", ascending=False, kind="stable").head(3)
+        expected |= {(day, rank, p, int(v)) for rank, (p, v) in enumerate(zip(grp["page_id"], grp["views"]), 1)}
+    for buckets in (1, 3, 256):
+        got = {(r["event_date"], r["rank"], r["page_id"], r["views"])
+               for r in top_pages_daily(raw, k=3, buckets=buckets).collect()}
+        assert got == expected, buckets
