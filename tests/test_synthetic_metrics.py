@@ -105,3 +105,15 @@ def test_topic_sink_routes_and_numbers(spark, tmp_path):
     assert all(r["lo"] == 0 and r["hi"] == r["n"] - 1 for r in per)
     want = partition_by_key(msgs, "msg_key", 5).select("payload", F.col("target").alias("partition"))
     assert out.select("payload", "partition").exceptAll(want).count() == 0
+
+
+def test_generated_count_blocked_running_total_matches_cumulative_sum(spark, sf0001):
+    topic = spark.read.parquet(f"{sf0001}/topic_messages.parquet")
+    pdf = topic.select("partition", "offset", "broker_time").dropDuplicates(["partition", "offset"]).toPandas()
+    per = pdf.groupby(pdf["broker_time"].dt.floor("1min")).size().sort_index()
+    expected = list(zip(per.index.to_pydatetime(), per.tolist(), per.cumsum().tolist()))
+    for block in (1, 7, 1024):
+        got = sorted((r["window_start"], r["generated"], r["running_total"])
+                     for r in metrics.generated_count(topic.select("partition", "offset", "broker_time").distinct(),
+                                                      "1 minute", block).collect())
+        assert got == expected, block

@@ -11,17 +11,29 @@ from .decode import TOPIC_DECODE_SQL
 from .validate import TOPIC_REASON_SQL
 
 
-def generated_count(messages: DataFrame, interval="1 minute") -> DataFrame:
+RUNNING_BLOCK = 1024
+
+
+def generated_count(messages: DataFrame, interval="1 minute", block: int = RUNNING_BLOCK) -> DataFrame:
     """Messages per interval of broker time (epoch-aligned) and the running total.
 
-    The running sum is a window over the per-interval counts, one row per
-    non-empty interval, never over the messages.
+    Messages are counted per interval first. The running total is a blocked
+    prefix sum, so no task orders the whole series: intervals fall into blocks
+    of ``block`` consecutive intervals; a window over the block totals
+    (one row per block) gives each block's starting count, and a window inside
+    each block adds the running count within it.
     """
     unit = duration_micros(interval)
     per = (messages.groupBy(floor_micros("broker_time", unit).alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("generated")))
-    running = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return per.withColumn("running_total", F.sum("generated").over(running).cast("long"))
+           .agg(F.count(F.lit(1)).alias("generated"))
+           .withColumn("__block", F.floor(F.unix_micros("window_start") / F.lit(unit * int(block)))))
+    before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (per.groupBy("__block").agg(F.sum("generated").alias("__n"))
+              .select("__block", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")))
+    inside = Window.partitionBy("__block").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    return (per.join(starts, "__block")
+            .select("window_start", "generated",
+                    (F.col("__before") + F.sum("generated").over(inside)).cast("long").alias("running_total")))
 
 
 def _distinct_receipts(receipts: DataFrame) -> DataFrame:
