@@ -77,3 +77,21 @@ WITH pos AS (SELECT DISTINCT partition, "offset", broker_time FROM topic_message
 SELECT partition, "offset",
        CAST((row_number() OVER (ORDER BY broker_time, partition, "offset") - 1) % 5 AS INTEGER) AS target
 FROM pos"""
+
+KEY_ROUTING_SKEW_SQL = """
+WITH pos AS (SELECT partition, "offset", any_value(msg_key) AS msg_key FROM topic_messages GROUP BY ALL),
+per_key AS (SELECT coalesce(msg_key, '') AS k, count(*) AS cnt FROM pos GROUP BY 1),
+hexed AS (SELECT *, hex(encode(k)) AS h FROM per_key),
+bytes AS (SELECT *, list_transform(range(length(h) // 2), lambda i: ('0x' || substr(h, 2 * i + 1, 2))::BIGINT) AS b
+          FROM hexed),
+routed AS (SELECT k, cnt,
+                  CAST(list_reduce(list_prepend(2166136261::BIGINT, b),
+                                   lambda acc, x: (xor(acc, x) * 16777619) & 4294967295) % 5 AS INTEGER) AS target
+           FROM bytes),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY cnt DESC, encode(k)) AS rn FROM routed),
+per_target AS (SELECT target, sum(cnt) AS messages FROM routed GROUP BY target),
+targets AS (SELECT CAST(range AS INTEGER) AS target FROM range(5))
+SELECT t.target, CAST(coalesce(p.messages, 0) AS BIGINT) AS messages,
+       coalesce(CAST(coalesce(p.messages, 0) AS DOUBLE) / nullif((SELECT sum(cnt) FROM routed), 0), 0.0) AS share,
+       r.k AS top_key, CAST(r.cnt AS BIGINT) AS top_key_messages
+FROM targets t LEFT JOIN per_target p USING (target) LEFT JOIN ranked r ON r.target = t.target AND r.rn = 1"""
