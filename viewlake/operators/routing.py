@@ -39,26 +39,27 @@ def key_routing_skew(spark: SparkSession, messages: DataFrame, n: int = 5, key:
 
     Messages are counted per key first (map-side combined), so a visitor key
     behind a third of all messages becomes one row before hashing and ranking.
+    Every target gets a zero row in a union rather than a join, so no
+    null-check on the target is inferred and hashed again on every message.
     """
     n = _check_count(n)
     per_key = (messages.groupBy(F.coalesce(F.col(key), F.lit("")).alias("k"))
                .agg(F.count(F.lit(1)).alias("cnt")))
-    routed = partition_by_key(per_key, "k", n)
+    routed = partition_by_key(per_key, "k", n).select("target", "k", "cnt")
+    zeros = spark.range(n).select(F.col("id").cast("int").alias("target"), F.lit(None).cast("string").alias("k"),
+                                  F.lit(0).cast("long").alias("cnt"))
+    # A zero row ranks after any real key, whose count is at least 1.
     rank_key = F.struct((-F.col("cnt")).alias("c"), F.col("k").cast("binary").alias("b"))
-    per_target = (routed.groupBy("target")
-                  .agg(F.sum("cnt").alias("messages"),
+    per_target = (routed.unionByName(zeros).groupBy("target")
+                  .agg(F.sum("cnt").cast("long").alias("messages"),
                        F.min_by(F.col("k"), rank_key).alias("top_key"),
-                       F.max("cnt").alias("top_key_messages")))
-    targets = spark.range(n).select(F.col("id").cast("int").alias("target"))
-    # ``targets`` has n rows; n is a small routing parameter.
-    out = (targets.join(F.broadcast(per_target), "target", "left")
-           .select("target", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages"),
-                   "top_key", F.col("top_key_messages").cast("long")))
+                       F.max(F.when(F.col("cnt") > 0, F.col("cnt"))).cast("long").alias("top_key_messages")))
+    # One row per target: the window over all of them holds n rows.
     total = F.sum("messages").over(Window.partitionBy())
-    return out.select("target", "messages",
-                      F.coalesce(F.try_divide(F.col("messages").cast("double"), total.cast("double")),
-                                 F.lit(0.0)).alias("share"),
-                      "top_key", "top_key_messages")
+    return per_target.select("target", "messages",
+                             F.coalesce(F.try_divide(F.col("messages").cast("double"), total.cast("double")),
+                                        F.lit(0.0)).alias("share"),
+                             "top_key", "top_key_messages")
 
 
 # Reference SQL (DuckDB) with 5 target partitions; FNV-1a folds over the key's UTF-8 bytes.

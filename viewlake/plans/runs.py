@@ -32,8 +32,15 @@ from ..defaults import (BATCH_ORIGIN, BATCH_PERIOD, BATCH_SIZE, LIVE_DELAY, NOW,
                         TOP_K)
 
 
-def _positions(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_positions(read_topic(spark, root))
+def _positions(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One topic row per (partition, offset), with only ``columns`` when given.
+
+    Rows at one position are copies, so projecting first (keeping partition and
+    offset) dedups the same positions while the shuffle carries only what the
+    job reads, never the payload unless it is asked for.
+    """
+    topic = read_topic(spark, root)
+    return distinct_positions(topic.select(*columns) if columns else topic)
 
 
 def _tagged(spark: SparkSession, root: str) -> DataFrame:
@@ -115,37 +122,37 @@ def run_dlq_table_sink(spark: SparkSession, root: str) -> DataFrame:
 # Routing and batching ----------------------------------------------------------------------------
 
 def run_partition_by_key(spark: SparkSession, root: str) -> DataFrame:
-    return routing.partition_by_key(_positions(spark, root), "msg_key", PARTITIONS).select(
+    return routing.partition_by_key(_positions(spark, root, "partition", "offset", "msg_key"), "msg_key", PARTITIONS).select(
         "partition", "offset", "msg_key", "target")
 
 
 def run_partition_round_robin(spark: SparkSession, root: str) -> DataFrame:
-    return routing.partition_round_robin(_positions(spark, root).select("partition", "offset", "broker_time"),
+    return routing.partition_round_robin(_positions(spark, root, "partition", "offset", "broker_time"),
                                          ["broker_time", "partition", "offset"], PARTITIONS).select(
         "partition", "offset", "target")
 
 
 def run_partition_random(spark: SparkSession, root: str) -> DataFrame:
-    return routing.partition_random(_positions(spark, root), ["partition", "offset"], PARTITIONS, SEED).select(
+    return routing.partition_random(_positions(spark, root, "partition", "offset"), ["partition", "offset"], PARTITIONS, SEED).select(
         "partition", "offset", "target")
 
 
 def run_key_routing_skew(spark: SparkSession, root: str) -> DataFrame:
-    return routing.key_routing_skew(spark, _positions(spark, root), PARTITIONS)
+    return routing.key_routing_skew(spark, _positions(spark, root, "partition", "offset", "msg_key"), PARTITIONS)
 
 
 def run_batch_by_size(spark: SparkSession, root: str) -> DataFrame:
-    return batching.batch_by_size(_positions(spark, root).select("partition", "offset"), "partition", "offset",
+    return batching.batch_by_size(_positions(spark, root, "partition", "offset"), "partition", "offset",
                                   BATCH_SIZE)
 
 
 def run_batch_by_time(spark: SparkSession, root: str) -> DataFrame:
-    return batching.batch_by_time(_positions(spark, root), "broker_time", BATCH_PERIOD, BATCH_ORIGIN).select(
+    return batching.batch_by_time(_positions(spark, root, "partition", "offset", "broker_time"), "broker_time", BATCH_PERIOD, BATCH_ORIGIN).select(
         "partition", "offset", "batch_no")
 
 
 def run_batch_hybrid(spark: SparkSession, root: str) -> DataFrame:
-    return batching.batch_hybrid(_positions(spark, root).select("partition", "offset", "broker_time"),
+    return batching.batch_hybrid(_positions(spark, root, "partition", "offset", "broker_time"),
                                  "partition", "broker_time", "offset", BATCH_SIZE, BATCH_PERIOD,
                                  BATCH_ORIGIN).select("partition", "offset", "batch_no")
 
@@ -242,7 +249,7 @@ def run_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
-    return offsets.consumer_lag(read_table(spark, root, COMMITTED_OFFSETS), _positions(spark, root))
+    return offsets.consumer_lag(read_table(spark, root, COMMITTED_OFFSETS), _positions(spark, root, "partition", "offset"))
 
 
 def run_commit_resets(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +263,7 @@ def run_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_generated_count(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.generated_count(_positions(spark, root), "1 minute")
+    return metrics.generated_count(_positions(spark, root, "partition", "offset", "broker_time"), "1 minute")
 
 
 def run_delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +310,7 @@ def run_inject_defects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_inject_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return synthetic.inject_duplicates(_positions(spark, root), ["partition", "offset"], 0.01, SEED)
+    return synthetic.inject_duplicates(_positions(spark, root, "partition", "offset", "msg_key", "payload"), ["partition", "offset"], 0.01, SEED)
 
 
 def run_gen_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
