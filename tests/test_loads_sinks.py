@@ -91,3 +91,37 @@ def test_expire_table_keeps_rollup_and_detail(spark, sf0001):
     rolled = spark.read.parquet(wh.rollups)
     assert kept.count() + rolled.agg(F.sum("view_count")).collect()[0][0] == raw.count()
     assert kept.filter(F.col("event_date") <= F.lit("2026-01-16").cast("date")).count() == 0
+
+
+def _month_folders(path):
+    local = path.removeprefix("file:")
+    return sorted(int(d.split("=")[1]) for d in os.listdir(local) if d.startswith("event_month="))
+
+
+def test_minute_state_retention_drops_old_months_and_trims_the_boundary(spark, sf0001):
+    from viewlake.operators import rollups
+
+    states = rollups.minute_states(read_table(spark, sf0001, "raw_views"))
+    wh = Warehouse.fresh(spark, "test-expire-minutes")
+    sinks.write_minute_states(states, wh.minute_states)
+    assert _month_folders(wh.minute_states)[0] == 202601
+    # The rows span January and February: January is dropped whole, February trimmed.
+    now = "2026-02-20T00:00:00Z"
+    out = wh.root + "/retained"
+    kept = retention.retain_minute_states(spark, wh.minute_states, out, now, 7)
+    assert _month_folders(out) == [202602]
+    want = retention.ttl_expire_states(states, now, 7)
+    key = ["window_start", "page_id", "view_count", "total_duration", "bounce_count"]
+    assert kept.select(*key).exceptAll(want.select(*key)).count() == 0
+    assert want.select(*key).exceptAll(kept.select(*key)).count() == 0
+    assert kept.count() > 0
+    assert kept.filter(F.col("window_start") <= F.lit("2026-02-13 00:00:00").cast("timestamp")).count() == 0
+
+
+def test_retention_of_a_fully_expired_table_is_empty(spark, sf0001):
+    raw = read_table(spark, sf0001, "raw_views")
+    wh = Warehouse.fresh(spark, "test-expire-all")
+    sinks.write_raw_table(raw, wh.raw)
+    kept = retention.retain_raw_table(spark, wh.raw, wh.root + "/retained", "2030-01-01T00:00:00Z", 30)
+    assert kept.count() == 0
+    assert set(RAW_COLUMNS) <= set(kept.columns)

@@ -12,9 +12,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.timefmt import month_key, to_micros, ts_literal
-from ..schemas import RAW_COLUMNS
+from ..schemas import MINUTE_STATE_COLUMNS, MINUTE_STATE_TABLE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from ..sources import sinks
 from ..defaults import NOW_SQL
 
@@ -58,28 +59,61 @@ def ttl_rollup(raw: DataFrame, now, days: int = RAW_RETENTION_DAYS) -> tuple[Dat
     return rolled, raw.filter(keep)
 
 
+def _month_of(day: _dt.date) -> int:
+    return day.year * 100 + day.month
+
+
+def retain_raw_table(spark: SparkSession, table_path: str, out_path: str, now,
+                     days: int = RAW_RETENTION_DAYS) -> DataFrame:
+    """Write the retained version of a month-partitioned raw table to ``out_path``.
+
+    Months wholly past retention are dropped whole: their folders are pruned
+    and never read. Only the boundary month is read and rewritten without its
+    expired days; later months are copied as they are.
+    """
+    boundary_month = _month_of(last_expired_date(now, days))
+    table = spark.read.parquet(table_path)
+    kept = (table.filter(F.col("event_month") >= boundary_month)
+            .filter(kept_condition(now, days)).select(*RAW_COLUMNS))
+    sinks.write_raw_table(kept, out_path)
+    # Read with the table schema: when every row has expired, no data file exists.
+    table_schema = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("event_month", T.IntegerType())])
+    return spark.read.schema(table_schema).parquet(out_path)
+
+
+def retain_minute_states(spark: SparkSession, table_path: str, out_path: str, now,
+                         days: int = MINUTE_RETENTION_DAYS) -> DataFrame:
+    """Write the retained version of the month-partitioned minute-state table to ``out_path``.
+
+    A state is kept while window_start plus ``days`` is after ``now``. Months
+    before the cutoff's UTC month are pruned whole; the boundary month is
+    rewritten without its expired windows.
+    """
+    cutoff = _utc(now) - _dt.timedelta(days=int(days))
+    table = spark.read.parquet(table_path)
+    kept = ttl_expire_states(table.filter(F.col("event_month") >= _month_of(cutoff.date())), now, days)
+    sinks.write_minute_states(kept.select(*MINUTE_STATE_COLUMNS), out_path)
+    return spark.read.schema(MINUTE_STATE_TABLE_SCHEMA).parquet(out_path)
+
+
 def expire_raw_table(spark: SparkSession, table_path: str, out_path: str, rollup_path: str, now,
                      days: int = RAW_RETENTION_DAYS) -> DataFrame:
     """Apply retention to a month-partitioned raw table, writing the retained version to ``out_path``.
 
-    Months wholly past retention are never read for the new version (pruned by
-    folder); the boundary month is rewritten with its expired days removed.
-    The rollup of expired rows is appended to ``rollup_path`` before the new
-    detail version is written, so no row is lost if the job stops in between.
+    Expired rows (only months up to the boundary are read) are rolled up per
+    day and page and appended to ``rollup_path`` before the new detail version
+    is written, so no row is lost if the job stops in between.
     """
-    last = last_expired_date(now, days)
-    boundary_month = last.year * 100 + last.month
+    boundary_month = _month_of(last_expired_date(now, days))
     table = spark.read.parquet(table_path)
     expired_side = table.filter(F.col("event_month") <= boundary_month).select(*RAW_COLUMNS)
     rolled, _ = ttl_rollup(expired_side, now, days)
     rolled.write.mode("append").parquet(rollup_path)
-    kept = (table.filter(F.col("event_month") >= boundary_month)
-            .filter(kept_condition(now, days)).select(*RAW_COLUMNS))
-    sinks.write_raw_table(kept, out_path)
-    return spark.read.parquet(out_path)
+    return retain_raw_table(spark, table_path, out_path, now, days)
 
 
-__all__ = ["ttl_expire", "ttl_expire_states", "ttl_rollup", "expire_raw_table", "last_expired_date",
+__all__ = ["ttl_expire", "ttl_expire_states", "ttl_rollup", "expire_raw_table", "retain_raw_table",
+           "retain_minute_states", "last_expired_date",
            "month_key"]
 
 
@@ -96,3 +130,13 @@ SELECT event_date, page_id, count(*) AS view_count, sum(duration_ms) AS total_du
 FROM raw_views
 WHERE NOT (CAST(event_date AS TIMESTAMP) + INTERVAL 30 DAY > """ + NOW_SQL + """)
 GROUP BY ALL"""
+
+EXPIRE_MINUTE_STATES_SQL = """
+WITH raw AS (SELECT timezone('UTC', event_time) AS event_time, page_id, user_id, duration_ms, is_bounce
+             FROM raw_views)
+SELECT date_trunc('minute', event_time) AS window_start, page_id, count(*) AS view_count,
+       sum(duration_ms) AS total_duration, count(DISTINCT user_id) AS user_estimate,
+       sum(is_bounce) AS bounce_count
+FROM raw
+GROUP BY ALL
+HAVING date_trunc('minute', event_time) + INTERVAL 7 DAY > """ + NOW_SQL + "\n"

@@ -192,7 +192,17 @@ def run_merge_hour_states(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ttl_expire(spark: SparkSession, root: str) -> DataFrame:
-    return retention.ttl_expire(_raw(spark, root), NOW).select(*RAW_COLUMNS)
+    wh = Warehouse.fresh(spark, "ttl_expire")
+    sinks.write_raw_table(_raw(spark, root), wh.raw)
+    return retention.retain_raw_table(spark, wh.raw, f"{wh.root}/page_views_raw_retained", NOW).select(*RAW_COLUMNS)
+
+
+def run_expire_minute_states(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "expire_minute_states")
+    sinks.write_minute_states(rollups.minute_states(_raw(spark, root)), wh.minute_states)
+    kept = retention.retain_minute_states(spark, wh.minute_states, f"{wh.root}/page_views_agg_minute_retained", NOW)
+    return kept.select("window_start", "page_id", "view_count", "total_duration",
+                       sketches.estimate("unique_users").alias("user_estimate"), "bounce_count")
 
 
 def run_ttl_rollup(spark: SparkSession, root: str) -> DataFrame:
