@@ -125,3 +125,30 @@ def test_retention_of_a_fully_expired_table_is_empty(spark, sf0001):
     kept = retention.retain_raw_table(spark, wh.raw, wh.root + "/retained", "2030-01-01T00:00:00Z", 30)
     assert kept.count() == 0
     assert set(RAW_COLUMNS) <= set(kept.columns)
+
+
+def test_split_writes_disjoint_valid_and_rejected_tables(spark, sf0001):
+    topic = read_topic(spark, sf0001)
+    wh = Warehouse.fresh(spark, "test-split")
+    both = loads.split_to_tables(spark, topic, wh.root + "/valid", wh.root + "/rejected")
+    valid = spark.read.parquet(wh.root + "/valid")
+    rejected = spark.read.parquet(wh.root + "/rejected")
+    assert "reason" not in valid.columns
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
+    assert valid.join(rejected, ["partition", "offset"]).count() == 0
+    positions = topic.select("partition", "offset").distinct()
+    assert valid.count() + rejected.count() == positions.count() == both.count()
+
+
+def test_compaction_is_published_only_after_the_write(spark, sf0001):
+    raw = read_table(spark, sf0001, "raw_views")
+    wh = Warehouse.fresh(spark, "test-compact")
+    versions = wh.root + "/versions"
+    assert loads.current_version(spark, versions, "page_views_raw") is None
+    first = wh.root + "/v1"
+    loads.compact_raw(spark, raw, first, versions, "2026-03-01T00:00:00Z")
+    assert loads.current_version(spark, versions, "page_views_raw") == first
+    second = wh.root + "/v2"
+    compacted = loads.compact_raw(spark, raw, second, versions, "2026-03-02T00:00:00Z")
+    assert loads.current_version(spark, versions, "page_views_raw") == second
+    assert compacted.count() == raw.select("kafka_partition", "kafka_offset").distinct().count()

@@ -23,7 +23,8 @@ from ..operators.validate import dead_letter_rows, with_reason
 from ..schemas import RAW_COLUMNS
 from ..sources import sinks
 from ..sources.topic import distinct_positions, offset_range_filter
-from .warehouse import Warehouse, commit_offsets, latest_commits, read_commits
+from ..functions.timefmt import ts_literal
+from .warehouse import Warehouse, commit_offsets, latest_commits, read_commits, read_if_exists
 from ..defaults import NOW_SQL
 from ..operators.decode import TOPIC_DECODE_SQL
 from ..operators.dedup import COMPACTED_RAW_CTE
@@ -139,17 +140,60 @@ def replay_dead_letters(spark: SparkSession, letters: DataFrame, stored_raw: Dat
     return sinks.read_raw_load(spark, wh.raw, load_id)
 
 
-def compact_raw(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
+def publish_version(spark: SparkSession, versions_path: str, table: str, version_path: str, at) -> None:
+    """Record ``version_path`` as the current folder of ``table``: one appended row per swap.
+
+    The record is written only after the version is complete, so readers that
+    resolve the table through :func:`current_version` never see a partial one.
+    """
+    spark.createDataFrame([(table, version_path)], "table string, path string").select(
+        "table", "path", ts_literal(at).alias("published_at")).coalesce(1).write.mode("append").parquet(
+        versions_path)
+
+
+def current_version(spark: SparkSession, versions_path: str, table: str) -> str | None:
+    """The folder last published for ``table`` (one row reaches the driver), or None."""
+    versions = read_if_exists(spark, versions_path)
+    if versions is None:
+        return None
+    row = (versions.filter(F.col("table") == table)
+           .agg(F.max_by("path", F.struct("published_at", "path")).alias("path")).collect()[0])
+    return row["path"]
+
+
+def compact_raw(spark: SparkSession, raw: DataFrame, out_path: str, versions_path: str | None = None,
+                now=None) -> DataFrame:
     """Rewrite raw rows with one row per topic position (earliest load) into ``out_path``.
 
-    The new copy is written completely before anything points at it; callers
-    swap readers to ``out_path`` only after this returns.
+    The new copy is written completely first; only then, when ``versions_path``
+    is given, is it published as the current raw table (the swap). The old
+    version is left in place for readers still using it.
     """
     sinks.write_raw_table(earliest_load(raw.select(*RAW_COLUMNS)), out_path)
+    if versions_path is not None:
+        publish_version(spark, versions_path, "page_views_raw", out_path, now)
     return spark.read.parquet(out_path).select(*RAW_COLUMNS)
 
 
-__all__ = ["ingest", "resume", "compact_raw", "replay_dead_letters", "decode_and_tag", "start_offsets", "load_id_for",
+def split_to_tables(spark: SparkSession, messages: DataFrame, valid_path: str, rejected_path: str) -> DataFrame:
+    """Validate each topic position once and write the valid and rejected sides as separate tables.
+
+    Returns ``(partition, offset, reason)`` for every position, read back from
+    both tables (reason null on the valid side).
+    """
+    tagged = decode_and_tag(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged.filter(F.col("reason").isNull()).drop("reason").write.parquet(valid_path)
+        tagged.filter(F.col("reason").isNotNull()).write.parquet(rejected_path)
+    finally:
+        tagged.unpersist()
+    valid = spark.read.schema(tagged.drop("reason").schema).parquet(valid_path)
+    rejected = spark.read.schema(tagged.schema).parquet(rejected_path)
+    return (valid.select("partition", "offset", F.lit(None).cast("string").alias("reason"))
+            .unionByName(rejected.select("partition", "offset", "reason")))
+
+
+__all__ = ["ingest", "resume", "compact_raw", "publish_version", "current_version", "split_to_tables", "replay_dead_letters", "decode_and_tag", "start_offsets", "load_id_for",
            "LOADER_GROUP"]
 
 

@@ -62,7 +62,9 @@ def run_decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_validate_split(spark: SparkSession, root: str) -> DataFrame:
-    return _tagged(spark, root).select("partition", "offset", "reason")
+    wh = Warehouse.fresh(spark, "validate_split")
+    return loads.split_to_tables(spark, read_topic(spark, root), f"{wh.root}/valid_messages",
+                                 f"{wh.root}/rejected_messages")
 
 
 def run_project_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -186,9 +188,13 @@ def run_hour_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_merge_hour_states(spark: SparkSession, root: str) -> DataFrame:
-    existing = rollups.hour_states(rollups.minute_states(_raw(spark, root)))
+    wh = Warehouse.fresh(spark, "merge_hour_states")
+    # The existing hour table holds states (sums and user sketch) built once from the raw history.
+    sinks.write_hour_table(rollups.hour_states(rollups.minute_states(_raw(spark, root))), wh.hour_states)
     new_minutes = rollups.minute_states(project_raw(_valid(spark, root), NOW))
-    return rollups.state_view(rollups.merge_hour_states(existing, new_minutes))
+    merged = f"{wh.root}/page_views_hour_states_merged"
+    sinks.write_hour_table(rollups.merge_hour_states(spark.read.parquet(wh.hour_states), new_minutes), merged)
+    return rollups.state_view(spark.read.parquet(merged))
 
 
 def run_ttl_expire(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +246,10 @@ def run_resume_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_raw_compaction(spark: SparkSession, root: str) -> DataFrame:
-    return loads.compact_raw(spark, _raw(spark, root), run_folder(spark, "raw_compaction"))
+    wh = Warehouse.fresh(spark, "raw_compaction")
+    versions = f"{wh.root}/table_versions"
+    loads.compact_raw(spark, _raw(spark, root), f"{wh.root}/page_views_raw_compacted", versions, NOW)
+    return spark.read.parquet(loads.current_version(spark, versions, "page_views_raw")).select(*RAW_COLUMNS)
 
 
 def run_history_backfill_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +333,10 @@ def run_inject_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_gen_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
-    return synthetic.gen_traffic_profile(read_table(spark, root, TRAFFIC_PERIODS), SEED)
+    periods = read_table(spark, root, TRAFFIC_PERIODS)
+    # Periods that yield nothing (unknown mode, open or inverted bounds) are reported beside the events.
+    synthetic.period_problems(periods).write.parquet(f"{run_folder(spark, 'gen_traffic_profile')}/period_problems")
+    return synthetic.gen_traffic_profile(periods, SEED)
 
 
 def run_gen_page_views(spark: SparkSession, root: str) -> DataFrame:
