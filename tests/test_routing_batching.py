@@ -1,4 +1,4 @@
-"""Routing and batching on hand-made rows, against the source's examples and brute force."""
+"""Routing and batching on hand-made rows with known answers, and against brute force."""
 
 import datetime as dt
 import random

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import seeded_hash, seeded_int, seeded_unit
 from .ordinal import with_ordinal
 
-# The three ways the source corrupts an event, equally likely.
+# The three ways the producer corrupts an event, equally likely.
 DEFECT_KINDS = ["empty_page", "negative_duration", "bad_encoding"]
 BAD_BYTES = "\ufffd\ufffd\ufffd"
 
@@ -101,7 +101,7 @@ def traffic_events(periods: DataFrame, seed: int = 42) -> DataFrame:
         F.timestamp_micros(F.col("__start") + F.col("__tick") * F.lit(TICK_MICROS)).alias("event_time"))
 
 
-# The four user agents and four regions the source draws from, in its order.
+# The four user agents and four regions the producer draws from, in its order.
 USER_AGENTS = [
     "Mozilla/5.0 (Macintosh; Intel Mac OS X 10_15_7)",
     "Mozilla/5.0 (Windows NT 10.0; Win64; x64)",
@@ -124,7 +124,7 @@ def gen_page_views(events: DataFrame, ids: list[str], seed: int = 42, pages: int
     """Fill each synthetic event (with an ``event_time``) with seeded page-view fields.
 
     ``pages`` and ``users`` bound the id cardinality (None: a fresh id per event,
-    as the source does). A share ``bounce_rate`` of views last 1 to 4,999 ms and
+    as the producer does). A share ``bounce_rate`` of views last 1 to 4,999 ms and
     are bounces; the rest last 10 to 600 s.
     """
     def pick_id(field: str, n: int | None) -> "F.Column":
