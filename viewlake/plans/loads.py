@@ -56,6 +56,16 @@ def decode_and_tag(messages: DataFrame) -> DataFrame:
     return with_reason(decode_messages(distinct_positions(messages)))
 
 
+def load_rows(tagged: DataFrame) -> DataFrame:
+    """What a load writes from each decoded message; it is cached, so it is kept lean.
+
+    The payload text is kept only for rejected rows (as their dead-letter
+    ``raw_message``); valid rows carry just their decoded fields.
+    """
+    keep = [c for c in tagged.columns if c not in ("payload", "raw_message", "msg_key")]
+    return tagged.select(*keep, F.when(F.col("reason").isNotNull(), F.col("raw_message")).alias("raw_message"))
+
+
 def ingest(spark: SparkSession, messages: DataFrame, wh: Warehouse, now,
            group_id: str = LOADER_GROUP) -> DataFrame:
     """Load new topic messages into ``wh``; returns the raw rows of this load.
@@ -66,7 +76,7 @@ def ingest(spark: SparkSession, messages: DataFrame, wh: Warehouse, now,
     starts = start_offsets(read_commits(spark, wh), group_id)
     load_id = load_id_for(group_id, starts)
     fresh = messages.filter(offset_range_filter(start=starts))
-    tagged = decode_and_tag(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = load_rows(decode_and_tag(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = tagged.filter(F.col("reason").isNull())
         rejected = tagged.filter(F.col("reason").isNotNull())
@@ -90,7 +100,7 @@ def resume(spark: SparkSession, messages: DataFrame, commits: DataFrame, stored_
     """
     starts = start_offsets(commits, group_id)
     load_id = load_id_for(group_id + ":resume", starts)
-    tagged = decode_and_tag(messages.filter(offset_range_filter(start=starts))).persist(
+    tagged = load_rows(decode_and_tag(messages.filter(offset_range_filter(start=starts)))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         valid = tagged.filter(F.col("reason").isNull())
