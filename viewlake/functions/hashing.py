@@ -1,7 +1,7 @@
 """Deterministic hashes and seeded draws as built-in column expressions.
 
-Routing needs the producer's 32-bit FNV-1a so that a key lands on the same
-partition as it would from the source. Seeded draws use ``xxhash64`` over
+Routing uses the producer's 32-bit FNV-1a so that a key lands on the same
+partition as the producer would send it to. Seeded draws use ``xxhash64`` over
 ``(seed, field, id)`` so that a row gets the same draw on any cluster layout
 and on task retries; no Python runs per row.
 """
