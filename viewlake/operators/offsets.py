@@ -53,9 +53,26 @@ def consumer_lag(commits: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def commit_resets(commits: DataFrame) -> DataFrame:
-    """Commits that moved a group's position on a partition backwards."""
-    w = Window.partitionBy("group_id", "partition").orderBy("committed_at", "next_offset")
-    return (commits.withColumn("previous_offset", F.lag("next_offset").over(w))
+    """Commits that moved a group's position on a partition backwards.
+
+    Each commit is compared with the one before it in (committed_at,
+    next_offset) order. So that no task orders a partition's whole commit
+    history, the previous commit is found per UTC day: inside a day by a
+    window over that day's commits, and for a day's first commit from the last
+    offset of the previous day that has commits (one row per group, partition
+    and day).
+    """
+    key = ["group_id", "partition"]
+    order = ["committed_at", "next_offset"]
+    dated = commits.withColumn("__day", F.date_trunc("day", F.col("committed_at")))
+    in_day = Window.partitionBy(*key, "__day").orderBy(*order)
+    day_last = (dated.groupBy(*key, "__day")
+                .agg(F.max_by("next_offset", F.struct(*order)).alias("__last")))
+    day_before = (day_last.withColumn("__before", F.lag("__last").over(Window.partitionBy(*key).orderBy("__day")))
+                  .select(*key, "__day", "__before"))
+    previous = F.coalesce(F.lag("next_offset").over(in_day), F.col("__before"))
+    return (dated.join(day_before, [*key, "__day"])
+            .withColumn("previous_offset", previous)
             .filter(F.col("next_offset") < F.col("previous_offset"))
             .select("group_id", "partition", "committed_at", "previous_offset", "next_offset",
                     (F.col("previous_offset") - F.col("next_offset")).alias("rewind")))
