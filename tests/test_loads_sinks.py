@@ -152,3 +152,20 @@ def test_compaction_is_published_only_after_the_write(spark, sf0001):
     compacted = loads.compact_raw(spark, raw, second, versions, "2026-03-02T00:00:00Z")
     assert loads.current_version(spark, versions, "page_views_raw") == second
     assert compacted.count() == raw.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_ingest_in_bounded_slices_equals_one_full_load(spark, sf0001):
+    topic = read_topic(spark, sf0001)
+    now = "2026-03-03T00:00:00Z"
+    middle = {int(r["partition"]): int(r["m"]) for r in
+              topic.groupBy("partition").agg(F.percentile_approx("offset", 0.5).alias("m")).collect()}
+    sliced = Warehouse.fresh(spark, "test-ingest-slices")
+    first = loads.ingest(spark, topic, sliced, now, end=middle)
+    assert first.filter(F.col("kafka_offset") >= F.element_at(
+        F.create_map(*[F.lit(x) for kv in middle.items() for x in kv]), F.col("kafka_partition"))).count() == 0
+    second = loads.ingest(spark, topic, sliced, now)
+    assert first.join(second, ["kafka_partition", "kafka_offset"]).count() == 0
+    whole = loads.ingest(spark, topic, Warehouse.fresh(spark, "test-ingest-whole"), now)
+    both = first.unionByName(second).drop("processed_time")
+    assert both.exceptAll(whole.drop("processed_time")).count() == 0
+    assert whole.drop("processed_time").exceptAll(both).count() == 0

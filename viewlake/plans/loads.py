@@ -67,15 +67,17 @@ def load_rows(tagged: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, messages: DataFrame, wh: Warehouse, now,
-           group_id: str = LOADER_GROUP) -> DataFrame:
+           group_id: str = LOADER_GROUP, end: dict[int, int] | None = None) -> DataFrame:
     """Load new topic messages into ``wh``; returns the raw rows of this load.
 
     Valid rows go to the month-partitioned raw table, rejects to the dead-letter
-    table; then the next offset per partition is committed.
+    table; then the next offset per partition is committed. ``end`` (offset per
+    partition, exclusive) bounds one run, so a large backlog can be loaded in
+    slices of a chosen size; the next run starts where this one committed.
     """
     starts = start_offsets(read_commits(spark, wh), group_id)
     load_id = load_id_for(group_id, starts)
-    fresh = messages.filter(offset_range_filter(start=starts))
+    fresh = messages.filter(offset_range_filter(start=starts, end=end))
     tagged = load_rows(decode_and_tag(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = tagged.filter(F.col("reason").isNull())
