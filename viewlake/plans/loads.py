@@ -92,17 +92,17 @@ def ingest(spark: SparkSession, messages: DataFrame, wh: Warehouse, now,
 
 
 def resume(spark: SparkSession, messages: DataFrame, commits: DataFrame, stored_raw: DataFrame,
-           wh: Warehouse, now, group_id: str = LOADER_GROUP) -> DataFrame:
+           wh: Warehouse, now, group_id: str = LOADER_GROUP, end: dict[int, int] | None = None) -> DataFrame:
     """Restart a loader from its last commit and upsert into the stored raw table.
 
     Returns the raw table after the upsert: stored rows reduced to one per
     position (earliest load kept, never replaced) plus each new valid message
     whose position is not stored yet. New rows and rejects are written as one
-    load; the commit follows the write.
+    load; the commit follows the write. ``end`` bounds the run as in :func:`ingest`.
     """
     starts = start_offsets(commits, group_id)
     load_id = load_id_for(group_id + ":resume", starts)
-    tagged = load_rows(decode_and_tag(messages.filter(offset_range_filter(start=starts)))).persist(
+    tagged = load_rows(decode_and_tag(messages.filter(offset_range_filter(start=starts, end=end)))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         valid = tagged.filter(F.col("reason").isNull())
