@@ -72,7 +72,7 @@ def run_project_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_validation_errors(spark: SparkSession, root: str) -> DataFrame:
-    return validation_errors(decode_messages(_positions(spark, root)), NOW)
+    return validation_errors(decode_messages(_positions(spark, root, "partition", "offset", "payload")), NOW)
 
 
 def run_encode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +276,7 @@ def run_commit_resets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return offsets.load_reconciliation(_positions(spark, root), _raw(spark, root),
+    return offsets.load_reconciliation(_positions(spark, root, "partition", "offset", "payload"), _raw(spark, root),
                                        read_table(spark, root, DEAD_LETTERS),
                                        read_table(spark, root, COMMITTED_OFFSETS))
 
@@ -294,7 +294,7 @@ def run_send_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_partition_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.partition_throughput(_positions(spark, root))
+    return metrics.partition_throughput(_positions(spark, root, "partition", "offset", "broker_time", "payload"))
 
 
 def run_late_event_report(spark: SparkSession, root: str) -> DataFrame:
