@@ -12,17 +12,17 @@ END = 1
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def ranks():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @pytest.mark.parametrize("window,open_windows", [(2048, 4096), (64, 5), (7, 1)])
-def test_every_token_lies_in_one_piece(spark, tokenizer, window, open_windows):
+def test_every_token_lies_in_one_piece(spark, ranks, window, open_windows):
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_file(tokenizer).encode
+    encode = Tokenizer.from_file(ranks.replace(".tiktoken", ".json")).encode
     rows = documents()
-    pieces = pack(spark.createDataFrame(rows, SCHEMA).repartition(3), tokenizer, END, window=window, open_windows=open_windows).collect()
+    pieces = pack(spark.createDataFrame(rows, SCHEMA).repartition(3), ranks, END, window=window, open_windows=open_windows).collect()
     want = sorted((d if d is not None else -1, encode(t or "", add_special_tokens=False).ids + [END]) for d, t, *_ in rows)
     by_doc: dict = {}
     for p in pieces:
@@ -63,5 +63,5 @@ def test_a_piece_goes_where_the_squares_are_smallest():
         assert int((windows.count ** 2).sum()) == min(choices)
 
 
-def test_empty_table(spark, tokenizer):
-    assert pack(spark.createDataFrame([], SCHEMA), tokenizer, END).count() == 0
+def test_empty_table(spark, ranks):
+    assert pack(spark.createDataFrame([], SCHEMA), ranks, END).count() == 0

@@ -8,7 +8,11 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,39 +27,51 @@ WINDOW = 2048
 #: Partly filled windows that one task holds before it completes them with cut documents.
 OPEN_WINDOWS = 4096
 #: Cached encodings of space-separated chunks, and the longest chunk that is cached.
-CACHED_CHUNKS, CACHED_CHARS = 500_000, 48
+CACHED_CHUNKS, CACHED_CHARS = 1_000_000, 48
+#: How byte-level BPE splits text before it merges bytes, and the one special string, whose id follows the ranks.
+TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_OF_TEXT = "<|endoftext|>"
 _BESIDE_SPACE = re.compile(r"\s\s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 class TokenEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit values.
+    """Token ids of whole texts as little-endian unsigned 32-bit values, by a rank file of a byte-level BPE.
 
     Byte-level BPE never joins characters across a single space that stands between two others (the space
     starts the next token), so chunks cut there are encoded once and reused.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    def __init__(self, rank_file: str):
+        from tiktoken import Encoding
 
-        self.encode = Tokenizer.from_file(path).encode
+        with open(rank_file, encoding="ascii") as lines:
+            ranks = {b64decode(piece): int(rank) for piece, rank in map(str.split, lines)}
+        self.codec = Encoding("ranks", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self.known: dict[str, bytes] = {}
 
     def chunk(self, text: str) -> bytes:
-        ids = np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.codec.encode(text, allowed_special="all") if END_OF_TEXT in text else self.codec.encode_ordinary(text)
+        packed = array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
         if len(text) <= CACHED_CHARS:
             if len(self.known) >= CACHED_CHUNKS:
                 self.known.clear()
-            self.known[text] = ids
-        return ids
+            self.known[text] = packed
+        return packed
 
     def __call__(self, text: str) -> bytes:
         first, *rest = _BETWEEN_WORDS.split(text) if _BESIDE_SPACE.search(text) else text.split(" ")
         known, chunk = self.known, self.chunk
-        chunks = [first, *(" " + c for c in rest)]
+        chunks = [first, *[" " + c for c in rest]]
         return b"".join([known.get(c) or chunk(c) for c in chunks if c])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(rank_file: str) -> TokenEncoder:
+    """The worker's encoder: it keeps the chunks it knows from task to task."""
+    return TokenEncoder(rank_file)
+
+
 class Windows:
     """The windows that one task fills: ``add`` places a piece, ``closed`` holds full windows to emit."""
 
@@ -127,7 +143,7 @@ def filled(window: list[tuple]) -> int:
     return sum(len(ids) // 4 for *_, ids in window)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text", doc_id: str = "doc_id",
+def pack(docs: DataFrame, rank_file: str, end_id: int, text: str = "text", doc_id: str = "doc_id",
          window: int = WINDOW, open_windows: int = OPEN_WINDOWS) -> DataFrame:
     """Every token of every document in exactly one piece of one sequence of at most ``window`` tokens.
 
@@ -145,7 +161,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text", doc_i
                       StructField("offset", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = TokenEncoder(tokenizer), Windows(window, open_windows)
+        encoder, windows = encoder_of(rank_file), Windows(window, open_windows)
         end = end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 40
 
@@ -189,6 +205,6 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_digests(docs: DataFrame) -> DataFrame:
     """Packs ``docs`` with the byte-level BPE vocabulary of ``TOKENIZER_DIR`` and end id 1, ids given as checksums."""
-    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
+    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), end_id=1)
     return pieces.select("doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("length"),
                          F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,8 +80,9 @@ class TokenTrie:
         return Node(best, tokens)
 
 
+@lru_cache(maxsize=1)
 def counter(model_file: str) -> Callable[[bytes | None], tuple]:
-    """The function that counts one text's words and tokens."""
+    """The function that counts one text's words and tokens; a worker keeps its trie from task to task."""
     trie, known = TokenTrie(piece_scores(model_file)), {}
 
     def count(text: bytes | None) -> tuple:
