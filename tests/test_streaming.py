@@ -1,5 +1,7 @@
 """Streams over a landing folder cut into several files, with replays, sink failures and restarts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -49,10 +51,10 @@ def test_exactly_once_with_replay_and_restart(spark, landing, tmp_path):
     folder, topic = landing
     out = str(tmp_path / "exactly_once")
     stream = topic_stream(spark, folder, max_files_per_trigger=1)
-    first = delivery.stream_exactly_once(spark, stream, out, dedup_delay="30 days")
+    first = delivery.stream_exactly_once(spark, stream, out)
     positions = distinct_positions(topic)
     assert first.count() == positions.count() == first.select("partition", "offset").distinct().count()
-    again = delivery.stream_exactly_once(spark, topic_stream(spark, folder), out, dedup_delay="30 days")
+    again = delivery.stream_exactly_once(spark, topic_stream(spark, folder), out)
     assert again.count() == first.count()
 
 
@@ -94,8 +96,7 @@ def test_stream_batches_equal_batch_labels(spark, landing, mode):
 def test_stream_ingest_equals_batch_ingest(spark, landing):
     folder, topic = landing
     wh = Warehouse.fresh(spark, "test-stream-ingest")
-    raw = ingest.stream_ingest(spark, topic_stream(spark, folder, max_files_per_trigger=1), wh,
-                               dedup_delay="30 days")
+    raw = ingest.stream_ingest(spark, topic_stream(spark, folder, max_files_per_trigger=1), wh)
     tagged = with_reason(decode_messages(distinct_positions(topic)))
     want = project_raw(tagged.filter(F.col("reason").isNull()), "2026-03-03T00:00:00Z").drop("processed_time")
     assert raw.drop("processed_time").exceptAll(want).count() == 0
@@ -113,11 +114,28 @@ def test_stream_ingest_restart_has_no_loss_or_double_rows(spark, sf0001, tmp_pat
     wh = Warehouse.fresh(spark, "test-stream-restart")
     cut = F.lit("2026-02-25").cast("timestamp")
     _land(spark, folder, topic.filter(F.col("broker_time") < cut))
-    first = ingest.stream_ingest(spark, topic_stream(spark, folder), wh, dedup_delay="30 days").count()
+    first = ingest.stream_ingest(spark, topic_stream(spark, folder), wh).count()
     # The second file replays a day of messages already loaded, then continues.
     _land(spark, folder, topic.filter(F.col("broker_time") >= F.lit("2026-02-24").cast("timestamp")))
-    raw = ingest.stream_ingest(spark, topic_stream(spark, folder), wh, dedup_delay="30 days")
+    raw = ingest.stream_ingest(spark, topic_stream(spark, folder), wh)
     letters = spark.read.parquet(wh.dead_letters)
     assert raw.count() > first
     assert raw.count() == raw.select("kafka_partition", "kafka_offset").distinct().count()
     assert raw.count() + letters.count() == distinct_positions(topic).count()
+
+
+def test_messages_of_a_partition_a_day_behind_are_stored(spark, tmp_path):
+    """Five files of invented messages: partition 1 lags a day, and the last file repeats the first."""
+    folder = str(tmp_path / "lagging")
+    start = dt.datetime(2026, 2, 1)
+    for k in range(5):
+        rows = [(p, k * 5 + j, "k", '{"page_id":"a","view_duration_ms":5,"timestamp":"2026-01-01T00:00:00Z"}' if j else "broken",
+                 start + dt.timedelta(hours=k + 24 * (1 - p))) for p in (0, 1) for j in range(5)]
+        _land(spark, folder, spark.createDataFrame(rows, "partition int, offset long, msg_key string, payload string, broker_time timestamp"))
+    stream = lambda: topic_stream(spark, folder, max_files_per_trigger=1)
+    wh = Warehouse(str(tmp_path / "warehouse"))
+    stored = lambda: (ingest.stream_ingest(spark, stream(), wh).count(), spark.read.parquet(wh.dead_letters).count())
+    once = lambda: delivery.stream_exactly_once(spark, stream(), str(tmp_path / "once")).count()
+    assert (stored(), once()) == ((40, 10), 50)
+    _land(spark, folder, spark.read.parquet(folder).filter("offset < 5"))
+    assert (stored(), once()) == ((40, 10), 50)

@@ -18,7 +18,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # RFC 3339 date-time as the producer writes it: 'T' separator, optional 1 to 9
 # fractional digits, and either 'Z' or a numeric offset.
-RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +34,7 @@ def parse_rfc3339(text: Column | str) -> Column:
 def floor_micros(ts: Column | str, unit_micros: int) -> Column:
     """Start of the UTC bucket of ``unit_micros`` that holds ``ts``."""
     us = F.unix_micros(_col(ts))
-    return F.timestamp_micros(F.floor(us / F.lit(unit_micros)).cast("long") * F.lit(unit_micros))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(unit_micros)))
 
 
 def minute_start(ts: Column | str) -> Column:
@@ -52,7 +52,7 @@ def day_start(ts: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     us = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def date_start(d: Column | str) -> Column:

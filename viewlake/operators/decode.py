@@ -3,10 +3,10 @@
 The payload is parsed once against the event schema with a corrupt-record
 column, which catches bad syntax, single quotes, a non-object root and fields
 of the wrong JSON type (a duration that is not an integer, a non-boolean
-bounce flag). Spark's parser stops after the first value, so a second cheap
-parse of ``[payload]`` into an array of empty structs checks that the payload
-holds exactly one JSON value, and the trimmed text must open and close with braces. All three
-stay in the JVM.
+bounce flag). Text fields accept any JSON type there, so the types of a variant
+are checked as well. Spark's parser stops after the first value; text behind it
+would have to close both ``[payload]`` and ``{"v":payload}`` to pass, and the
+trimmed text must open and close with braces. Everything stays in the JVM.
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_FIELDS]
                              + [T.StructField(_CORRUPT, T.StringType())])
 _SHAPE_SCHEMA = T.ArrayType(T.StructType([]))
-_STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+           "allowNonNumericNumbers": "false"}
+_INSIDE_SCHEMA = T.StructType([T.StructField("v", T.StructType([]))])
+#: A text field of another JSON type than string or null, in the printed type of a variant object.
+_NOT_TEXT = r"(?:<|, )(?:%s): (?!STRING|VOID)" % "|".join(n for n, t in EVENT_FIELDS if t == T.StringType())
 _JSON_SPACE = " \t\n\r"
 
 EVENT_OUTPUT = ["page_id", "user_id", "view_duration_ms", "event_time", "user_agent", "ip_address",
@@ -35,6 +39,12 @@ def _one_value_count(payload: Column) -> Column:
                               {"allowSingleQuotes": "false"}))
 
 
+def _ends_after_value(payload: Column) -> Column:
+    """Whether the payload is also a complete value as a member of an object."""
+    inside = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), _INSIDE_SCHEMA, {"allowSingleQuotes": "false"})
+    return inside["v"].isNotNull()
+
+
 def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``raw_message``, ``malformed`` and the typed event fields to ``df``.
 
@@ -47,13 +57,15 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     p = F.col(payload)
     parsed = F.struct(F.from_json(p, _PARSE_SCHEMA, _STRICT).alias("__parsed"),
-                      _one_value_count(p).alias("__values"))
+                      _one_value_count(p).alias("__values"), _ends_after_value(p).alias("__ends"),
+                      F.schema_of_variant(F.try_parse_json(p)).rlike(_NOT_TEXT).alias("__not_text"))
     staged = df.select("*", F.inline(F.array(parsed)))
     parsed_col = F.col("__parsed")
     trimmed = F.btrim(p, F.lit(_JSON_SPACE))
     braced = trimmed.startswith("{") & trimmed.endswith("}")
     bad = (p.isNull() | parsed_col.isNull() | parsed_col[_CORRUPT].isNotNull() | ~braced
-           | F.coalesce(F.col("__values") != 1, F.lit(True)))
+           | F.coalesce(F.col("__values") != 1, F.lit(True))
+           | ~F.coalesce("__ends", F.lit(False)) | F.coalesce("__not_text", F.lit(False)))
     staged = staged.select("*", F.inline(F.array(F.struct(bad.alias("__malformed")))))
     fields = [p.alias("raw_message"), F.col("__malformed").alias("malformed")]
     for name, _ in EVENT_FIELDS:
@@ -62,7 +74,7 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     # A second one-row generator materialises the decoded fields, so later
     # filters read them as plain columns instead of re-deriving them.
     decoded = staged.select("*", F.inline(F.array(F.struct(*fields))))
-    return decoded.drop("__parsed", "__values", "__malformed")
+    return decoded.drop("__parsed", "__values", "__ends", "__not_text", "__malformed")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
