@@ -56,21 +56,39 @@ def test_ingest_rerun_writes_nothing_twice(spark, sf0001):
     assert stored.count() == n == stored.select("kafka_partition", "kafka_offset").distinct().count()
 
 
-def test_ingest_stopped_before_commit_is_replaced(spark, sf0001, monkeypatch):
-    wh = Warehouse.fresh(spark, "test-ingest-stop")
-
+def _stop_before_commit(monkeypatch, load):
     def stop(*args, **kwargs):
         raise RuntimeError("stopped before the commit")
 
     monkeypatch.setattr(loads, "commit_offsets", stop)
     with pytest.raises(RuntimeError):
-        loads.ingest(spark, read_topic(spark, sf0001), wh, "2026-03-03T00:00:00Z")
+        load()
     monkeypatch.undo()
-    rows = loads.ingest(spark, read_topic(spark, sf0001), wh, "2026-03-03T00:05:00Z")
-    stored = spark.read.parquet(wh.raw)
-    assert stored.count() == rows.count() == stored.select("kafka_partition", "kafka_offset").distinct().count()
-    letters = spark.read.parquet(wh.dead_letters)
-    assert letters.count() == letters.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_stopped_load_is_replaced_by_slices(spark, sf0001, monkeypatch):
+    wh = Warehouse.fresh(spark, "test-ingest-stop")
+    topic = read_topic(spark, sf0001)
+    _stop_before_commit(monkeypatch, lambda: loads.ingest(spark, topic, wh, "2026-03-03T00:00:00Z"))
+    middle = {r[0]: r[1] for r in topic.groupBy("partition").agg(F.floor(F.avg("offset"))).collect()}
+    rows = [loads.ingest(spark, topic, wh, "2026-03-03T00:05:00Z", end=end).count() for end in (middle, None)]
+    stored = loads.committed(spark, wh, wh.raw)
+    assert min(rows) > 0 and stored.count() == sum(rows) == stored.select("kafka_partition", "kafka_offset").distinct().count()
+    letters = loads.committed(spark, wh, wh.dead_letters)
+    positions = topic.select("partition", "offset").distinct().count()
+    assert letters.count() + stored.count() == positions
+
+
+def test_stopped_resume_keeps_stored_rows(spark, sf0001, monkeypatch):
+    wh = Warehouse.fresh(spark, "test-resume-stop")
+    topic, none = read_topic(spark, sf0001), read_table(spark, sf0001, "raw_views").limit(0)
+    commits = read_table(spark, sf0001, "committed_offsets").limit(0)
+    first = topic.filter(F.col("offset") % 10 != 3)
+    _stop_before_commit(monkeypatch, lambda: loads.resume(spark, first, commits, none, wh, "2026-03-03T00:00:00Z"))
+    before = spark.read.parquet(wh.raw).count()
+    after = loads.resume(spark, topic, commits, spark.read.parquet(wh.raw), wh, "2026-03-03T00:00:00Z")
+    assert before < after.count() == after.select("kafka_partition", "kafka_offset").distinct().count()
+    assert spark.read.parquet(wh.raw).count() == after.count()
 
 
 def test_ttl_boundary(spark):
@@ -88,6 +106,7 @@ def test_expire_table_keeps_rollup_and_detail(spark, sf0001):
     sinks.write_raw_table(raw, wh.raw)
     now = "2026-02-15T00:00:00Z"
     kept = retention.expire_raw_table(spark, wh.raw, wh.root + "/retained", wh.rollups, now)
+    retention.expire_raw_table(spark, wh.raw, wh.root + "/retained_again", wh.rollups, now)  # a rerun after a stop
     rolled = spark.read.parquet(wh.rollups)
     assert kept.count() + rolled.agg(F.sum("view_count")).collect()[0][0] == raw.count()
     assert kept.filter(F.col("event_date") <= F.lit("2026-01-16").cast("date")).count() == 0

@@ -101,14 +101,16 @@ def expire_raw_table(spark: SparkSession, table_path: str, out_path: str, rollup
     """Apply retention to a month-partitioned raw table, writing the retained version to ``out_path``.
 
     Expired rows (only months up to the boundary are read) are rolled up per
-    day and page and appended to ``rollup_path`` before the new detail version
-    is written, so no row is lost if the job stops in between.
+    day and page and stored at ``rollup_path`` before the new detail version is
+    written, so no row is lost if the job stops in between. They replace what an
+    earlier run up to the same day stored there, so a rerun adds nothing twice.
     """
     boundary_month = _month_of(last_expired_date(now, days))
     table = spark.read.parquet(table_path)
     expired_side = table.filter(F.col("event_month") <= boundary_month).select(*RAW_COLUMNS)
     rolled, _ = ttl_rollup(expired_side, now, days)
-    rolled.write.mode("append").parquet(rollup_path)
+    (rolled.withColumn("expired_through", F.lit(str(last_expired_date(now, days)))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("expired_through").parquet(rollup_path))
     return retain_raw_table(spark, table_path, out_path, now, days)
 
 

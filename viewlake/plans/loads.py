@@ -2,14 +2,16 @@
 
 A load reads the topic from the group's last commit, decodes and validates
 every position once, writes valid rows to the raw table and rejects to the
-dead-letter table, and only then commits the next offset per partition. The
-load id is derived from the start offsets, so a rerun after a stop (before the
-commit) replaces the partial output of the failed run instead of adding to it.
+dead-letter table, and only then commits the next offset per partition. Every
+attempt writes under an id of its own, which its commit record names; readers
+(:func:`committed`) see only rows of committed loads. What a stopped attempt
+wrote is never seen, mixed with later rows or overwritten, however the rerun
+cuts its offsets.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +48,15 @@ def start_offsets(commits: DataFrame | None, group_id: str) -> dict[int, int]:
     return {int(r["partition"]): int(r["next_offset"]) for r in rows}
 
 
-def load_id_for(group_id: str, starts: dict[int, int]) -> str:
-    text = group_id + ";" + ",".join(f"{p}:{o}" for p, o in sorted(starts.items()))
-    return "L" + hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
+def new_load_id() -> str:
+    """An id for one attempt at a load."""
+    return "L" + uuid.uuid4().hex
+
+
+def committed(spark: SparkSession, wh: Warehouse, path: str) -> DataFrame:
+    """The rows at ``path`` (a table of ``wh`` that loads write) of committed loads."""
+    loads = spark.read.parquet(wh.commits).select("load_id").distinct()
+    return spark.read.parquet(path).join(loads, "load_id", "left_semi").drop("load_id")
 
 
 def decode_and_tag(messages: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def ingest(spark: SparkSession, messages: DataFrame, wh: Warehouse, now,
     slices of a chosen size; the next run starts where this one committed.
     """
     starts = start_offsets(read_commits(spark, wh), group_id)
-    load_id = load_id_for(group_id, starts)
+    load_id = new_load_id()
     fresh = messages.filter(offset_range_filter(start=starts, end=end))
     tagged = load_rows(decode_and_tag(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -85,7 +93,7 @@ def ingest(spark: SparkSession, messages: DataFrame, wh: Warehouse, now,
         sinks.write_raw_table(project_raw(valid, now), wh.raw, load_id=load_id)
         sinks.write_dead_letters(dead_letter_rows(rejected, now), wh.dead_letters, load_id=load_id)
         next_offsets = tagged.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        commit_offsets(next_offsets, wh, group_id, now)
+        commit_offsets(next_offsets, wh, group_id, now, load_id)
     finally:
         tagged.unpersist()
     return sinks.read_raw_load(spark, wh.raw, load_id)
@@ -101,7 +109,7 @@ def resume(spark: SparkSession, messages: DataFrame, commits: DataFrame, stored_
     load; the commit follows the write. ``end`` bounds the run as in :func:`ingest`.
     """
     starts = start_offsets(commits, group_id)
-    load_id = load_id_for(group_id + ":resume", starts)
+    load_id = new_load_id()
     tagged = load_rows(decode_and_tag(messages.filter(offset_range_filter(start=starts, end=end)))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -116,7 +124,7 @@ def resume(spark: SparkSession, messages: DataFrame, commits: DataFrame, stored_
         sinks.write_raw_table(new_rows, wh.raw, load_id=load_id)
         sinks.write_dead_letters(dead_letter_rows(rejected, now), wh.dead_letters, load_id=load_id)
         commit_offsets(tagged.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")),
-                       wh, group_id, now)
+                       wh, group_id, now, load_id)
     finally:
         tagged.unpersist()
     written = sinks.read_raw_load(spark, wh.raw, load_id)
@@ -143,7 +151,7 @@ def replay_dead_letters(spark: SparkSession, letters: DataFrame, stored_raw: Dat
     """
     rows = replayable_rows(letters, stored_raw.select(*RAW_COLUMNS), now).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load_id = "R" + hashlib.sha256(str(now).encode("utf-8")).hexdigest()[:16]
+        load_id = new_load_id()
         sinks.write_raw_table(rows, wh.raw, load_id=load_id)
         (rows.select("kafka_partition", "kafka_offset", F.col("processed_time").alias("replayed_at"))
          .write.mode("append").parquet(wh.replayed_letters))
@@ -205,7 +213,7 @@ def split_to_tables(spark: SparkSession, messages: DataFrame, valid_path: str, r
             .unionByName(rejected.select("partition", "offset", "reason")))
 
 
-__all__ = ["ingest", "resume", "compact_raw", "publish_version", "current_version", "split_to_tables", "replay_dead_letters", "decode_and_tag", "start_offsets", "load_id_for",
+__all__ = ["ingest", "resume", "compact_raw", "publish_version", "current_version", "split_to_tables", "replay_dead_letters", "decode_and_tag", "start_offsets", "new_load_id", "committed",
            "LOADER_GROUP"]
 
 

@@ -100,10 +100,13 @@ def latest_commits(commits: DataFrame, group_id: str | None = None) -> DataFrame
             .agg(last.alias("next_offset"), F.max("committed_at").alias("committed_at")))
 
 
-def commit_offsets(next_offsets: DataFrame, wh: Warehouse, group_id: str, committed_at) -> None:
-    """Append one commit per partition: ``next_offsets`` has (partition, next_offset)."""
+def commit_offsets(next_offsets: DataFrame, wh: Warehouse, group_id: str, committed_at, load_id: str) -> None:
+    """Append one commit per partition: ``next_offsets`` has (partition, next_offset).
+
+    The record also names the load, which makes its rows count: it is written last, in one file.
+    """
     (next_offsets.select(F.lit(group_id).alias("group_id"), F.col("partition").cast("int"),
-                         F.col("next_offset").cast("long"), ts_literal(committed_at).alias("committed_at"))
+                         F.col("next_offset").cast("long"), ts_literal(committed_at).alias("committed_at"), F.lit(load_id).alias("load_id"))
      .coalesce(1).write.mode("append").parquet(wh.commits))
 
 
