@@ -27,7 +27,7 @@ WINDOW = 2048
 #: Partly filled windows that one task holds before it completes them with cut documents.
 OPEN_WINDOWS = 4096
 #: Cached encodings of space-separated chunks, and the longest chunk that is cached.
-CACHED_CHUNKS, CACHED_CHARS = 1_000_000, 48
+CACHED_CHUNKS, CACHED_CHARS = 600_000, 48
 #: How byte-level BPE splits text before it merges bytes, and the one special string, whose id follows the ranks.
 TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
