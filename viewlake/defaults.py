@@ -12,3 +12,4 @@ BATCH_ORIGIN_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
 TOP_K = 10
 LIVE_DELAY = "30 days"
 RAW_RETENTION_DAYS = 30
+LOAD_SLICES = 3

@@ -99,6 +99,18 @@ def ingest(spark: SparkSession, messages: DataFrame, wh: Warehouse, now,
     return sinks.read_raw_load(spark, wh.raw, load_id)
 
 
+def ingest_slices(spark: SparkSession, messages: DataFrame, wh: Warehouse, now, slices: int,
+                  group_id: str = LOADER_GROUP) -> DataFrame:
+    """Load the topic in ``slices`` parts of equal offset ranges, each committed before the next; returns the raw table.
+
+    After a stop, a rerun goes on behind the last commit. One row per topic partition reaches the driver.
+    """
+    spans = messages.groupBy("partition").agg(F.min("offset").alias("low"), (F.max("offset") + 1).alias("end")).collect()
+    for k in range(1, slices + 1):
+        ingest(spark, messages, wh, now, group_id, {r["partition"]: r["low"] + (r["end"] - r["low"]) * k // slices for r in spans})
+    return committed(spark, wh, wh.raw).select(*RAW_COLUMNS)
+
+
 def resume(spark: SparkSession, messages: DataFrame, commits: DataFrame, stored_raw: DataFrame,
            wh: Warehouse, now, group_id: str = LOADER_GROUP, end: dict[int, int] | None = None) -> DataFrame:
     """Restart a loader from its last commit and upsert into the stored raw table.
@@ -213,7 +225,7 @@ def split_to_tables(spark: SparkSession, messages: DataFrame, valid_path: str, r
             .unionByName(rejected.select("partition", "offset", "reason")))
 
 
-__all__ = ["ingest", "resume", "compact_raw", "publish_version", "current_version", "split_to_tables", "replay_dead_letters", "decode_and_tag", "start_offsets", "new_load_id", "committed",
+__all__ = ["ingest", "ingest_slices", "resume", "compact_raw", "publish_version", "current_version", "split_to_tables", "replay_dead_letters", "decode_and_tag", "start_offsets", "new_load_id", "committed",
            "LOADER_GROUP"]
 
 

@@ -28,7 +28,7 @@ from ..streaming import delivery, ingest as stream_ingest_job, live
 from . import loads, reports
 from .warehouse import Warehouse, run_folder
 
-from ..defaults import (BATCH_ORIGIN, BATCH_PERIOD, BATCH_SIZE, LIVE_DELAY, NOW, PARTITIONS, SEED,
+from ..defaults import (BATCH_ORIGIN, BATCH_PERIOD, BATCH_SIZE, LIVE_DELAY, LOAD_SLICES, NOW, PARTITIONS, SEED,
                         TOP_K)
 
 
@@ -240,6 +240,10 @@ def run_ingest_topic(spark: SparkSession, root: str) -> DataFrame:
     return loads.ingest(spark, read_topic(spark, root), Warehouse.fresh(spark, "ingest"), NOW)
 
 
+def run_ingest_slices(spark: SparkSession, root: str) -> DataFrame:
+    return loads.ingest_slices(spark, read_topic(spark, root), Warehouse.fresh(spark, "ingest_slices"), NOW, LOAD_SLICES)
+
+
 def run_resume_ingest(spark: SparkSession, root: str) -> DataFrame:
     return loads.resume(spark, read_topic(spark, root), read_table(spark, root, COMMITTED_OFFSETS),
                         _raw(spark, root), Warehouse.fresh(spark, "resume"), NOW)
