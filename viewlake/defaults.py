@@ -10,6 +10,5 @@ BATCH_PERIOD_US = 300_000_000
 BATCH_ORIGIN = "2026-01-01T00:00:00Z"
 BATCH_ORIGIN_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
 TOP_K = 10
-LIVE_DELAY = "30 days"
 RAW_RETENTION_DAYS = 30
 LOAD_SLICES = 3

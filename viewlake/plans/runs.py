@@ -28,7 +28,7 @@ from ..streaming import delivery, ingest as stream_ingest_job, live
 from . import loads, reports
 from .warehouse import Warehouse, run_folder
 
-from ..defaults import (BATCH_ORIGIN, BATCH_PERIOD, BATCH_SIZE, LIVE_DELAY, LOAD_SLICES, NOW, PARTITIONS, SEED,
+from ..defaults import (BATCH_ORIGIN, BATCH_PERIOD, BATCH_SIZE, LOAD_SLICES, NOW, PARTITIONS, SEED,
                         TOP_K)
 
 
@@ -365,13 +365,11 @@ def run_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_minute_agg(spark: SparkSession, root: str) -> DataFrame:
-    return live.stream_minute_agg(spark, _topic_stream(spark, root), Warehouse.fresh(spark, "stream_minutes"),
-                                  LIVE_DELAY)
+    return live.stream_minute_agg(spark, _topic_stream(spark, root), Warehouse.fresh(spark, "stream_minutes"))
 
 
 def run_stream_hour_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return live.stream_hour_rollup(spark, _topic_stream(spark, root), Warehouse.fresh(spark, "stream_hours"),
-                                   LIVE_DELAY)
+    return live.stream_hour_rollup(spark, _topic_stream(spark, root), Warehouse.fresh(spark, "stream_hours"))
 
 
 def run_stream_batches(spark: SparkSession, root: str) -> DataFrame:

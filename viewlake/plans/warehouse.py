@@ -71,6 +71,18 @@ class Warehouse:
     def rollups(self) -> str:
         return f"{self.root}/page_views_expired_daily"
 
+    @property
+    def live_minutes(self) -> str:
+        return f"{self.root}/live_minute_users"
+
+    @property
+    def live_hours(self) -> str:
+        return f"{self.root}/live_hour_states"
+
+    @property
+    def live_positions(self) -> str:
+        return f"{self.root}/live_positions"
+
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
         return cls(run_folder(spark, label))
