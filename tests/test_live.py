@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from viewlake.operators import rollups
 from viewlake.plans.warehouse import Warehouse
 from viewlake.sources.tables import topic_stream
 from viewlake.streaming import live
@@ -43,9 +44,9 @@ def test_minutes_and_hours_over_batches_and_a_restart(spark, tmp_path):
 
 def test_minute_users_are_exact_beyond_the_range_of_sketches(spark):
     users = spark.range(70_000).selectExpr("timestamp'2026-03-01 10:00:00' AS event_time", "'a' AS page_id",
-                                           "concat('u', id) AS user_id", "1L AS view_duration_ms", "false AS is_bounce")
-    stored = live.minute_user_rows(users).unionByName(live.minute_user_rows(users.limit(100)))
-    assert live.minute_values(stored).collect()[0]["unique_users"] == 70_000
+                                           "concat('u', id) AS user_id", "1L AS duration_ms", "0 AS is_bounce")
+    stored = rollups.minute_user_rows(users).unionByName(rollups.minute_user_rows(users.limit(100)))
+    assert rollups.minute_values(stored).collect()[0]["unique_users"] == 70_000
 
 
 def test_stream_without_a_valid_message_is_empty(spark, tmp_path):

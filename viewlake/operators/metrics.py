@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import duration_micros, floor_micros, hour_start, utc_date
-from .dedup import first_copies
 from .decode import TOPIC_DECODE_SQL
 from .validate import TOPIC_REASON_SQL
 
@@ -77,12 +76,16 @@ def send_outcomes(receipts: DataFrame) -> DataFrame:
 
 
 def partition_throughput(messages: DataFrame) -> DataFrame:
-    """Per topic partition and UTC hour of arrival: messages, payload bytes, empty payloads."""
-    p = F.col("payload")
-    return (messages.groupBy("partition", hour_start("broker_time").alias("hour"))
+    """Per topic partition and UTC hour of arrival: messages, payload bytes, empty payloads; each position once.
+
+    Payloads are measured where they are read; only their sizes are shuffled.
+    """
+    size = F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes")
+    return (messages.select("partition", "offset", "broker_time", size).distinct()
+            .groupBy("partition", hour_start("broker_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum(F.coalesce(F.octet_length(p), F.lit(0))).cast("long").alias("payload_bytes"),
-                 F.count_if(p.isNull() | (p == "")).alias("empty_payloads")))
+                 F.sum("bytes").cast("long").alias("payload_bytes"),
+                 F.count_if(F.col("bytes") == 0).alias("empty_payloads")))
 
 
 def late_event_report(valid: DataFrame, threshold="1 minute") -> DataFrame:
@@ -100,16 +103,15 @@ def late_event_report(valid: DataFrame, threshold="1 minute") -> DataFrame:
 def duplicate_rate(valid: DataFrame) -> DataFrame:
     """Per UTC day of arrival: valid messages, re-sent copies and their share.
 
-    Each payload's first arrival is found by a map-side-combined aggregate; the
-    copies of a day are its messages minus the first arrivals that fall in it.
+    ``valid`` holds each position's ``broker_time`` and payload ``fingerprint``. Arrivals are
+    counted per fingerprint and day; all are copies but one, on the fingerprint's first day.
     """
-    day = utc_date("broker_time").alias("day")
-    totals = valid.groupBy(day).agg(F.count(F.lit(1)).alias("messages"))
-    firsts = (first_copies(valid.select("broker_time", "partition", "offset", "payload"))
-              .groupBy(utc_date("broker_time").alias("day")).agg(F.count(F.lit(1)).alias("__firsts")))
-    return (totals.join(firsts, "day", "left")
-            .select("day", "messages",
-                    (F.col("messages") - F.coalesce(F.col("__firsts"), F.lit(0))).alias("copies"))
+    per = (valid.groupBy("fingerprint", utc_date("broker_time").alias("day"))
+           .agg(F.count(F.lit(1)).alias("arrivals")))
+    earlier = F.lag(F.lit(1)).over(Window.partitionBy("fingerprint").orderBy("day"))
+    messages, firsts = F.sum("arrivals"), F.count_if(F.col("earlier").isNull())
+    return (per.withColumn("earlier", earlier).groupBy("day")
+            .agg(messages.alias("messages"), (messages - firsts).alias("copies"))
             .withColumn("copy_share", F.col("copies").cast("double") / F.col("messages")))
 
 

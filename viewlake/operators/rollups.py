@@ -87,20 +87,34 @@ def merge_hour_states(existing: DataFrame, new_minutes: DataFrame) -> DataFrame:
                   sketches.LG_NOM_ENTRIES)
 
 
-def exact_rollup(rows: DataFrame, window, keys: list[str] | None = None) -> DataFrame:
-    """Exact per-window counts from detail rows: views, total duration, distinct users, bounces.
+def _sums() -> list:
+    return [F.sum(c).cast("long").alias(c) for c in ("view_count", "total_duration", "bounce_count")]
 
-    ``count(DISTINCT)`` is planned as a pre-aggregation on (window, page, user)
-    followed by a count, both with map-side combining.
+
+def minute_user_rows(rows: DataFrame) -> DataFrame:
+    """Views, view time and bounces per UTC minute, page and user; rows of several loads add up.
+
+    Exact counts of users and mergeable states both follow from these rows.
     """
-    keys = keys or ["page_id"]
-    return (rows.groupBy(window.alias("window_start"), *[F.col(k) for k in keys])
-            .agg(F.count(F.lit(1)).alias("view_count"),
-                 F.sum("duration_ms").cast("long").alias("total_duration"),
-                 F.count_distinct(F.col("user_id")).alias("unique_users"),
+    return (rows.groupBy(minute_start("event_time").alias("window_start"), "page_id", "user_id")
+            .agg(F.count(F.lit(1)).alias("view_count"), F.sum("duration_ms").cast("long").alias("total_duration"),
                  F.sum("is_bounce").cast("long").alias("bounce_count")))
 
 
+def minute_values(minute_users: DataFrame) -> DataFrame:
+    """Per minute and page: views, view time, exact distinct users and bounces."""
+    once = minute_users.groupBy("window_start", "page_id", "user_id").agg(*_sums())
+    return (once.groupBy("window_start", "page_id")
+            .agg(*_sums(), F.count("user_id").alias("unique_users"))
+            .select("window_start", "page_id", "view_count", "total_duration", "unique_users", "bounce_count"))
+
+
+def user_row_states(minute_users: DataFrame, window: "F.Column") -> DataFrame:
+    """Mergeable states per ``window`` (of ``window_start``) and page."""
+    return (minute_users.groupBy(window.alias("window_start"), "page_id")
+            .agg(*_sums(), sketches.user_state("user_id").alias("unique_users")))
+
+
 # Reference SQL (DuckDB) over raw_views, in UTC; distinct users are exact.
 _RAW_UTC = """raw AS (SELECT * EXCLUDE (event_time, processed_time), timezone('UTC', event_time) AS event_time,
                           timezone('UTC', processed_time) AS processed_time FROM raw_views)"""

@@ -213,7 +213,8 @@ def split_to_tables(spark: SparkSession, messages: DataFrame, valid_path: str, r
     Returns ``(partition, offset, reason)`` for every position, read back from
     both tables (reason null on the valid side).
     """
-    tagged = decode_and_tag(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    # ``raw_message`` is the payload, which is stored once.
+    tagged = decode_and_tag(messages).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged.filter(F.col("reason").isNull()).drop("reason").write.parquet(valid_path)
         tagged.filter(F.col("reason").isNotNull()).write.parquet(rejected_path)

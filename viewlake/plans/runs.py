@@ -16,6 +16,7 @@ from ..functions import sketches
 from ..functions.timefmt import utc_date
 from ..operators import batching, bounces, dead_letters, metrics, offsets, retention, rollups, routing, synthetic
 from ..operators.decode import decode_messages
+from ..operators.dedup import payload_fingerprint
 from ..operators.project import encode_messages, project_raw
 from ..operators.validate import dead_letter_rows, validation_errors, with_reason
 from ..schemas import DECODED_COLUMNS, MINUTE_STATE_COLUMNS, RAW_COLUMNS
@@ -47,6 +48,12 @@ def _tagged(spark: SparkSession, root: str) -> DataFrame:
     return with_reason(decode_messages(_positions(spark, root)))
 
 
+def _arrivals(spark: SparkSession, root: str, *columns) -> DataFrame:
+    """``columns`` of each decoded, tagged position once: decoded first, so the shuffle carries no payload."""
+    tagged = with_reason(decode_messages(read_topic(spark, root)))
+    return tagged.select("partition", "offset", "broker_time", "reason", *columns).distinct()
+
+
 def _valid(spark: SparkSession, root: str) -> DataFrame:
     return _tagged(spark, root).filter(F.col("reason").isNull())
 
@@ -88,8 +95,7 @@ def run_bounce_flag_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
-    firsts = reports.unique_valid_messages(read_topic(spark, root))
-    return firsts.filter(F.col("reason").isNull()).select("partition", "offset", "payload")
+    return reports.unique_valid_messages(read_topic(spark, root)).select("partition", "offset", "payload")
 
 
 # Sources and sinks ------------------------------------------------------------------------------
@@ -298,19 +304,20 @@ def run_send_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_partition_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.partition_throughput(_positions(spark, root, "partition", "offset", "broker_time", "payload"))
+    return metrics.partition_throughput(read_topic(spark, root))
 
 
 def run_late_event_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.late_event_report(_valid(spark, root), "1 minute")
+    return metrics.late_event_report(_arrivals(spark, root, "event_time").filter("reason IS NULL"), "1 minute")
 
 
 def run_duplicate_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.duplicate_rate(_valid(spark, root))
+    return metrics.duplicate_rate(_arrivals(spark, root, payload_fingerprint("payload").alias("fingerprint"))
+                                  .filter("reason IS NULL"))
 
 
 def run_reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.reject_summary(_tagged(spark, root))
+    return metrics.reject_summary(_arrivals(spark, root))
 
 
 # Dead letters ----------------------------------------------------------------------------------------
