@@ -12,11 +12,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.timefmt import month_key, to_micros, ts_literal
-from ..schemas import MINUTE_STATE_COLUMNS, MINUTE_STATE_TABLE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from ..sources import sinks
+from ..schemas import MINUTE_STATE_SCHEMA, RAW_SCHEMA
+from ..sources import parts, sinks
 from ..defaults import NOW_SQL
 
 RAW_RETENTION_DAYS = 30
@@ -63,37 +62,37 @@ def _month_of(day: _dt.date) -> int:
     return day.year * 100 + day.month
 
 
+def _retain(spark: SparkSession, table_path: str, out_path: str, boundary: int, schema, keep, write) -> DataFrame:
+    """A version of the table at ``out_path`` that rewrites the boundary month and shares the later ones."""
+    months = parts.parts_of(spark, table_path, "event_month")
+    write(keep(parts.read_parts(spark, {m: f for m, f in months.items() if m == boundary}, schema)), out_path)
+    kept = {m: f for m, f in months.items() if m > boundary} | parts.own_parts(spark, out_path, "event_month")
+    parts.list_parts(spark, out_path, kept)
+    return parts.read_parts(spark, kept, schema)
+
+
 def retain_raw_table(spark: SparkSession, table_path: str, out_path: str, now,
                      days: int = RAW_RETENTION_DAYS) -> DataFrame:
     """Write the retained version of a month-partitioned raw table to ``out_path``.
 
-    Months wholly past retention are dropped whole: their folders are pruned
-    and never read. Only the boundary month is read and rewritten without its
-    expired days; later months are copied as they are.
+    Months wholly past retention are left out and never read. Only the boundary
+    month is read and rewritten without its expired days; later months stay in
+    the folders they are in, which the new version lists.
     """
-    boundary_month = _month_of(last_expired_date(now, days))
-    table = spark.read.parquet(table_path)
-    kept = (table.filter(F.col("event_month") >= boundary_month)
-            .filter(kept_condition(now, days)).select(*RAW_COLUMNS))
-    sinks.write_raw_table(kept, out_path)
-    # Read with the table schema: when every row has expired, no data file exists.
-    table_schema = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("event_month", T.IntegerType())])
-    return spark.read.schema(table_schema).parquet(out_path)
+    return _retain(spark, table_path, out_path, _month_of(last_expired_date(now, days)), RAW_SCHEMA,
+                   lambda rows: ttl_expire(rows, now, days), sinks.write_raw_table)
 
 
 def retain_minute_states(spark: SparkSession, table_path: str, out_path: str, now,
                          days: int = MINUTE_RETENTION_DAYS) -> DataFrame:
     """Write the retained version of the month-partitioned minute-state table to ``out_path``.
 
-    A state is kept while window_start plus ``days`` is after ``now``. Months
-    before the cutoff's UTC month are pruned whole; the boundary month is
-    rewritten without its expired windows.
+    A state is kept while window_start plus ``days`` is after ``now``. Months are
+    treated as in :func:`retain_raw_table`.
     """
     cutoff = _utc(now) - _dt.timedelta(days=int(days))
-    table = spark.read.parquet(table_path)
-    kept = ttl_expire_states(table.filter(F.col("event_month") >= _month_of(cutoff.date())), now, days)
-    sinks.write_minute_states(kept.select(*MINUTE_STATE_COLUMNS), out_path)
-    return spark.read.schema(MINUTE_STATE_TABLE_SCHEMA).parquet(out_path)
+    return _retain(spark, table_path, out_path, _month_of(cutoff.date()), MINUTE_STATE_SCHEMA,
+                   lambda rows: ttl_expire_states(rows, now, days), sinks.write_minute_states)
 
 
 def expire_raw_table(spark: SparkSession, table_path: str, out_path: str, rollup_path: str, now,
@@ -105,10 +104,10 @@ def expire_raw_table(spark: SparkSession, table_path: str, out_path: str, rollup
     written, so no row is lost if the job stops in between. They replace what an
     earlier run up to the same day stored there, so a rerun adds nothing twice.
     """
-    boundary_month = _month_of(last_expired_date(now, days))
-    table = spark.read.parquet(table_path)
-    expired_side = table.filter(F.col("event_month") <= boundary_month).select(*RAW_COLUMNS)
-    rolled, _ = ttl_rollup(expired_side, now, days)
+    boundary = _month_of(last_expired_date(now, days))
+    months = parts.parts_of(spark, table_path, "event_month")
+    rolled, _ = ttl_rollup(parts.read_parts(spark, {m: f for m, f in months.items() if m <= boundary}, RAW_SCHEMA),
+                           now, days)
     (rolled.withColumn("expired_through", F.lit(str(last_expired_date(now, days)))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("expired_through").parquet(rollup_path))
     return retain_raw_table(spark, table_path, out_path, now, days)

@@ -196,11 +196,9 @@ def run_hour_rollup(spark: SparkSession, root: str) -> DataFrame:
 def run_merge_hour_states(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "merge_hour_states")
     # The existing hour table holds states (sums and user sketch) built once from the raw history.
-    sinks.write_hour_table(rollups.hour_states(rollups.minute_states(_raw(spark, root))), wh.hour_states)
+    sinks.write_hour_states(rollups.hour_states(rollups.minute_states(_raw(spark, root))), wh.hour_states)
     new_minutes = rollups.minute_states(project_raw(_valid(spark, root), NOW))
-    merged = f"{wh.root}/page_views_hour_states_merged"
-    sinks.write_hour_table(rollups.merge_hour_states(spark.read.parquet(wh.hour_states), new_minutes), merged)
-    return rollups.state_view(spark.read.parquet(merged))
+    return rollups.state_view(reports.fold_hours(spark, wh.hour_states, new_minutes, f"{wh.root}/hour_states_merged"))
 
 
 def run_ttl_expire(spark: SparkSession, root: str) -> DataFrame:

@@ -48,17 +48,19 @@ DEAD_LETTER_COLUMNS = ["error_time", "raw_message", "error_reason", "kafka_offse
 
 MINUTE_STATE_COLUMNS = ["window_start", "page_id", "view_count", "total_duration", "unique_users", "bounce_count"]
 
-# The stored minute-state table: states plus the UTC month folder of window_start.
-MINUTE_STATE_TABLE_SCHEMA = T.StructType([
+# A stored minute or hour state.
+MINUTE_STATE_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("page_id", T.StringType()),
     T.StructField("view_count", T.LongType()),
     T.StructField("total_duration", T.LongType()),
     T.StructField("unique_users", T.BinaryType()),
     T.StructField("bounce_count", T.LongType()),
-    T.StructField("event_month", T.IntegerType()),
 ])
 
+# The stored minute-state table: states plus the UTC month folder of window_start.
+MINUTE_STATE_TABLE_SCHEMA = T.StructType(MINUTE_STATE_SCHEMA.fields + [T.StructField("event_month", T.IntegerType())])
+
 HOUR_COLUMNS = ["window_start", "page_id", "view_count", "avg_duration", "unique_users", "bounce_rate"]
 
 COMMIT_COLUMNS = ["group_id", "partition", "next_offset", "committed_at"]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import month_key, ts_literal, utc_month_key
+from ..functions.timefmt import month_key, ts_literal, utc_date, utc_month_key
 from ..operators.ordinal import with_ordinal
 from ..operators.routing import partition_by_key
 from pyspark.sql import types as T
@@ -57,6 +57,14 @@ def write_hour_table(hours: DataFrame, path: str, load_id: str | None = None) ->
     _writer(out, [], load_id).parquet(path)
 
 
+def write_hour_states(states: DataFrame, path: str) -> None:
+    """Store hour states by UTC day (``event_day = yyyymmdd``), sorted by window and page."""
+    day = F.date_format(utc_date("window_start"), "yyyyMMdd").cast("int")
+    out = states.select(*MINUTE_STATE_COLUMNS).withColumn("event_day", day)
+    out = out.repartitionByRange("event_day", *STATE_SORT).sortWithinPartitions("event_day", *STATE_SORT)
+    _writer(out, ["event_day"], None).parquet(path)
+
+
 def write_dead_letters(letters: DataFrame, path: str, load_id: str | None = None) -> None:
     """Append rejected messages in the dead-letter schema, sorted by error_time."""
     out = letters.select(*DEAD_LETTER_COLUMNS).sortWithinPartitions("error_time")
