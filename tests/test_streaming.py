@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from viewlake.operators.batching import batch_by_size, batch_hybrid
+from viewlake.operators.batching import batch_by_size, batch_by_time, batch_hybrid
 from viewlake.operators.decode import decode_messages
 from viewlake.operators.project import project_raw
 from viewlake.operators.validate import with_reason
@@ -77,7 +77,7 @@ def test_at_least_once_survives_sink_failures(spark, landing, tmp_path):
     assert distinct_positions(topic).join(final, ["partition", "offset"], "left_anti").count() == 0
 
 
-@pytest.mark.parametrize("mode", ["size", "hybrid"])
+@pytest.mark.parametrize("mode", ["size", "time", "hybrid"])
 def test_stream_batches_equal_batch_labels(spark, landing, mode):
     folder, topic = landing
     wh = Warehouse.fresh(spark, f"test-stream-batches-{mode}")
@@ -86,6 +86,8 @@ def test_stream_batches_equal_batch_labels(spark, landing, mode):
     pos = distinct_positions(topic).select("partition", "offset", "broker_time")
     if mode == "size":
         want = batch_by_size(pos.select("partition", "offset"), "partition", "offset", 7)
+    elif mode == "time":
+        want = batch_by_time(pos, "broker_time", "10 minutes", "2026-01-01T00:00:00Z").drop("broker_time")
     else:
         want = batch_hybrid(pos, "partition", "broker_time", "offset", 7, "10 minutes",
                             "2026-01-01T00:00:00Z").select("partition", "offset", "batch_no")
@@ -93,6 +95,17 @@ def test_stream_batches_equal_batch_labels(spark, landing, mode):
     assert got.exceptAll(want).count() == 0
 
 
+def test_open_batches_are_carried_over_a_restart(spark, tmp_path):
+    """Invented arrivals, cut inside an open batch: size 3 or a tick of 5 seconds."""
+    folder, wh = str(tmp_path / "arrivals"), Warehouse(str(tmp_path / "warehouse"))
+    rows = [(0, i, "k", "{}", dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s))
+            for i, s in enumerate([1, 2, 3, 4, 7, 9, 19, 20, 21, 22])]
+    for part in (rows[:5], rows[5:7], rows[7:]):
+        _land(spark, folder, spark.createDataFrame(part, "partition int, offset long, msg_key string, payload string, broker_time timestamp"))
+        got = batches.stream_batches(spark, topic_stream(spark, folder), wh, "hybrid", 3, "5 seconds")
+    assert [r["batch_no"] for r in got.orderBy("offset").collect()] == [0, 0, 0, 1, 1, 2, 3, 3, 3, 4]
+
+
 def test_stream_ingest_equals_batch_ingest(spark, landing):
     folder, topic = landing
     wh = Warehouse.fresh(spark, "test-stream-ingest")

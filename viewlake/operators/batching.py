@@ -54,31 +54,28 @@ def batch_by_time(df: DataFrame, time_col: str, period, origin) -> DataFrame:
     return df.withColumn("batch_no", F.floor(offset / F.lit(period_us)).cast("long"))
 
 
-def hybrid_labels(times_us: np.ndarray, lanes: np.ndarray, size: int, period_us: int, origin_us: int,
-                  state: dict | None = None) -> tuple[np.ndarray, dict]:
-    """Sequential hybrid numbering over rows sorted by (lane, time, order).
+def hybrid_labels(times_us: np.ndarray, size: int, period_us: int, state: tuple) -> tuple[np.ndarray, tuple]:
+    """Hybrid batch numbers of one lane's rows, sorted by time, stepping from batch to batch.
 
-    ``state`` maps a lane to (anchor, deadline, count, batch_no) and carries
-    open batches across calls; it is updated and returned.
+    ``state`` is (anchor, deadline or None when no batch is open, rows in the open batch, its number);
+    the state after the last row is returned with the labels.
     """
-    state = {} if state is None else state
+    anchor, deadline, count, batch = state
     out = np.empty(len(times_us), dtype=np.int64)
-    for i in range(len(times_us)):
-        lane = lanes[i]
+    i = 0
+    while i < len(times_us):
         t = int(times_us[i])
-        anchor, deadline, count, batch = state.get(lane, (origin_us, None, 0, -1))
-        if deadline is None or count == 0 or t >= deadline:
+        if deadline is None or t >= deadline:
             batch += 1
             count = 0
             deadline = anchor + ((t - anchor) // period_us + 1) * period_us
-        count += 1
-        out[i] = batch
+        end = i + int(np.searchsorted(times_us[i:i + size - count], deadline))
+        out[i:end] = batch
+        count += end - i
+        i = end
         if count >= size:
-            anchor = t
-            deadline = None
-            count = 0
-        state[lane] = (anchor, deadline, count, batch)
-    return out, state
+            anchor, deadline, count = int(times_us[end - 1]), None, 0
+    return out, (anchor, deadline, count, batch)
 
 
 CHUNK_ROWS = 1_000_000
@@ -87,15 +84,12 @@ NO_DEADLINE = -(1 << 62)
 _SUMMARY = "__chunk long, out_anchor long, out_deadline long, out_count long, opened long"
 
 
-def _run_chunk(pdf: pd.DataFrame, size: int, period_us: int, origin_us: int) -> tuple[np.ndarray, tuple]:
+def _run_chunk(pdf: pd.DataFrame, size: int, period_us: int) -> tuple[np.ndarray, tuple]:
     """Hybrid labels of one chunk (0 = the batch open when it starts) and its outgoing state."""
-    deadline = int(pdf["in_deadline"].iloc[0])
-    state = {0: (int(pdf["in_anchor"].iloc[0]), None if deadline == NO_DEADLINE else deadline,
-                 int(pdf["in_count"].iloc[0]), 0)}
-    local, state = hybrid_labels(pdf["__t"].to_numpy(), np.zeros(len(pdf), dtype=np.int64), size, period_us,
-                                 origin_us, state)
-    anchor, out_deadline, count, opened = state[0]
-    return local, (anchor, NO_DEADLINE if out_deadline is None else out_deadline, count, opened)
+    anchor, deadline, count = (int(pdf[c].iloc[0]) for c in ("in_anchor", "in_deadline", "in_count"))
+    local, (anchor, after, count, opened) = hybrid_labels(
+        pdf["__t"].to_numpy(), size, period_us, (anchor, None if deadline == NO_DEADLINE else deadline, count, 0))
+    return local, (anchor, NO_DEADLINE if after is None else after, count, opened)
 
 
 def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int, period, origin,
@@ -125,7 +119,7 @@ def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int,
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["__t", order], kind="stable")
-        _, out = _run_chunk(pdf, size, period_us, origin_us)
+        _, out = _run_chunk(pdf, size, period_us)
         return pd.DataFrame([(pdf[lane].iloc[0], int(pdf["__chunk"].iloc[0]), *out)],
                             columns=[lane, "__chunk", "out_anchor", "out_deadline", "out_count", "opened"])
 
@@ -174,7 +168,7 @@ def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int,
 
     def label(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["__t", order], kind="stable")
-        local, _ = _run_chunk(pdf, size, period_us, origin_us)
+        local, _ = _run_chunk(pdf, size, period_us)
         return pdf[columns].assign(batch_no=pdf["__base"].to_numpy() + local)
 
     # ``states`` holds one row per chunk.

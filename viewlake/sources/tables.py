@@ -18,6 +18,8 @@ COMMITTED_OFFSETS = "committed_offsets"
 PRODUCE_RECEIPTS = "produce_receipts"
 TRAFFIC_PERIODS = "traffic_periods"
 
+TRIGGER_BYTES = 4 << 30
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -39,12 +41,16 @@ def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
 
     New Parquet files dropped into ``folder`` become new micro-batches.
     ``file_glob`` selects the topic's files when the folder holds other tables.
+    A micro-batch takes at most ``max_files_per_trigger`` files or, where that is
+    not given, about ``TRIGGER_BYTES``, so a backlog never arrives as one batch.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
     return reader.parquet(folder)
 
 

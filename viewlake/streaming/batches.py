@@ -47,9 +47,10 @@ def label_lane(mode: str, size: int, period_us: int, origin_us: int):
             elif mode == "time":
                 labels = (times - origin_us) // period_us
             else:
-                carried = {lane: (anchor, None if deadline == NO_DEADLINE else deadline, rows, batch)}
-                labels, carried = hybrid_labels(times, [lane] * len(pdf), size, period_us, origin_us, carried)
-                anchor, dl, rows, batch = carried[lane]
+                order = np.argsort(times, kind="stable")
+                labels = np.empty(len(times), dtype=np.int64)
+                labels[order], (anchor, dl, rows, batch) = hybrid_labels(
+                    times[order], size, period_us, (anchor, None if deadline == NO_DEADLINE else deadline, rows, batch))
                 deadline = NO_DEADLINE if dl is None else dl
             seen += len(pdf)
             last_offset = int(pdf["offset"].iloc[-1])
