@@ -37,5 +37,13 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert not got[0].kept and got[5].kept and got[50].kept
 
 
+def test_lines_shared_by_few_of_a_large_source_go(spark):
+    own = lambda k, n: " ".join(f"w{k}x{j}" for j in range(n))
+    rows = [(k, f"{own('menu', 60)}\n{own(k, 5)}" if k < 12 else own(k, 60), "a") for k in range(3000)]
+    rows += [(5000 + k, own("copy", 60), "a") for k in range(40)]
+    got = {r.doc_id: r for r in rate_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {k for k, r in got.items() if r.n_shared_words} == {k for k, r in got.items() if not r.kept} == set(range(12))
+
+
 def test_empty_table(spark):
     assert rate_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,11 +1,12 @@
 """Quality rules: word and repetition counts per document, and lines that too many of a source's documents share.
 
-Lines are normalised and hashed, the documents with a line are counted per source, and lines above the limits are
-taken as boilerplate. A document that keeps too few words without them is depleted and rejected.
+Lines are normalised and hashed, the different documents with a line are counted per source, and lines that reach the
+limit are taken as boilerplate. A document that keeps too few words without them is depleted and rejected.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Callable
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from .texts import annotate, small_enough, stored, words
 
-#: A line is boilerplate if at least so many documents of its source have it, and at least this share of them.
-LINE_DOCUMENTS, LINE_SHARE = 10, 0.2
+#: A line is boilerplate if at least so many different documents of its source have it, however large the source is.
+LINE_DOCUMENTS = 10
 #: A document is depleted if less than this share of its words is left.
 LEFT_SHARE = 0.3
 SYMBOLS = b"#*$%&|<>"
@@ -59,38 +60,37 @@ def measurer() -> Callable[..., map]:
             lines[key] = lines.get(key, 0) + len(line.split())
         return (row, len(found), len(b"".join(found).decode("utf-8", "replace")),
                 len(text) - len(text.translate(None, SYMBOLS)), n_dup, repeated_words(found), list(lines),
-                list(lines.values()))
+                list(lines.values()), xxh3_64_intdigest(array("q", sorted(lines)).tobytes()) - (1 << 63))
 
     return lambda texts: map(measure, texts)
 
 
 def rate_documents(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
-                   line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE,
-                   left_share: float = LEFT_SHARE) -> DataFrame:
+                   line_documents: int = LINE_DOCUMENTS, left_share: float = LEFT_SHARE) -> DataFrame:
     """Counts and a verdict for every row of ``docs``.
 
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in three-word runs found twice or more); base_failed: under 50 words, or over half of them repeated;
-    n_shared_words: words in lines above the limits of the row's source; kept: neither base_failed nor depleted.
+    n_shared_words: words in lines that ``line_documents`` documents of the row's source have; kept: neither base_failed nor depleted.
 
-    Null and empty texts have no words and fail. Rows without a source form a source of their own. Each row counts
-    as a document, so repeated rows count as often as they come.
+    Null and empty texts have no words and fail. Rows without a source form a source of their own. Documents of
+    a source with the same lines count once, so copies do not turn their own text into boilerplate.
     """
     narrow = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"),
                          F.xxhash64(docs[source], docs[source].isNull()).alias("host"))
     schema = ("row long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "lines array<long>, line_words array<long>")
+              "lines array<long>, line_words array<long>, print long")
     rated = stored(annotate(narrow, ["text"], schema, measurer).select("doc_id", "host", "found.*"), "line-counts")
     lines = rated.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
     lines = lines.select("row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n"))
-    hosts = rated.groupBy("host").agg(F.count("*").alias("host_documents"))
-    shared = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= line_documents)
-    shared = shared.join(hosts, "host").where(F.col("documents") >= line_share * F.col("host_documents"))
+    different = rated.select("host", "print", "lines").dropDuplicates(["host", "print"])
+    shared = (different.select("host", F.explode("lines").alias("line")).groupBy("host", "line")
+              .agg(F.count("*").alias("documents")).where(F.col("documents") >= line_documents))
     shared = small_enough(stored(shared.select("host", "line"), "shared-lines"), BROADCAST_LINES)
     removed = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("n").alias("n_shared_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_shared_words")
-    return (rated.drop("lines", "line_words", "host").join(removed, "row", "left")
+    return (rated.drop("lines", "line_words", "host", "print").join(removed, "row", "left")
             .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= left_share * F.col("n_words")))
