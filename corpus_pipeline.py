@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.llm.decontamination import without_leaks
 from viewlake.llm.language import with_known_language
 from viewlake.llm.line_dedup import with_unique_lines
-from viewlake.llm.packing import piece_digests
+from viewlake.llm.packing import training_pieces
 from viewlake.llm.simhash import without_near_duplicates
 from viewlake.plans.warehouse import run_folder
 
@@ -33,8 +33,8 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences, one row per piece."""
-    return piece_digests(docs)
+    """Tokenise the documents and pack them into sequences, one row per piece with its token ids."""
+    return training_pieces(docs)
 
 
 STAGES = [

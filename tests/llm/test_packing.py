@@ -1,9 +1,11 @@
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 
+from corpus_pipeline import training_sequences
 from viewlake.llm.packing import Windows, pack
 
 from .rows import SCHEMA, documents
@@ -63,5 +65,10 @@ def test_a_piece_goes_where_the_squares_are_smallest():
         assert int((windows.count ** 2).sum()) == min(choices)
 
 
+def test_training_sequences_hold_token_ids(spark, ranks):
+    pieces = training_sequences(spark, spark.createDataFrame(documents(), SCHEMA), "").collect()
+    assert pieces and all(len(p.token_ids) == 4 * p.length and zlib.crc32(p.token_ids) == p.ids_crc32 for p in pieces)
+
+
 def test_empty_table(spark, ranks):
     assert pack(spark.createDataFrame([], SCHEMA), ranks, END).count() == 0

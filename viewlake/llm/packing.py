@@ -200,11 +200,11 @@ def pack(docs: DataFrame, rank_file: str, end_id: int, text: str = "text", doc_i
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens over all documents, one row per piece with a checksum of its ids."""
-    return piece_digests(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return training_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("token_ids")
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """Packs ``docs`` with the byte-level BPE vocabulary of ``TOKENIZER_DIR`` and end id 1, ids given as checksums."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Packs ``docs`` with the byte-level BPE vocabulary of ``TOKENIZER_DIR`` and end id 1; ids come with a checksum."""
     pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), end_id=1)
     return pieces.select("doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("length"),
-                         F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+                         F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "token_ids")
