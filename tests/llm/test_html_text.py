@@ -21,6 +21,13 @@ def test_varying_region_is_the_article(spark):
     assert got == {k: f"Title {k} & more\nFirst bold line {k} goes on\nSecond! {k}" + "x" * 40 for k in range(8)}
 
 
+def test_headings_leads_and_last_sections_stay(spark):
+    body = lambda k: f"<div class=top><h1>Title {k}</h1></div><div class=lead>Lead {k}</div><div class=body><p>{f'word{k} ' * 90}</div><section>End {k}</section>"
+    for around in ("article", "main", "div"):
+        rows = [(k, "http://a.example/", f"<body><div class=x>Site</div><{around}>{body(k)}</{around}></body>", None) for k in range(8)]
+        assert texts(spark, rows) == {k: f"Title {k}\nLead {k}\n{' '.join([f'word{k}'] * 90)}\nEnd {k}" for k in range(8)}
+
+
 def test_equal_pages_keep_their_text(spark):
     article = "<html><body><nav>Menu</nav><article><header><h1>Head</h1></header><p>Text<aside>Side</aside></p>tail</article><footer>f</footer>"
     assert texts(spark, [(k, "http://a.example/", article, None) for k in range(40)]) == dict.fromkeys(range(40), "Head\nText\ntail")

@@ -138,12 +138,20 @@ def is_furniture(path: str) -> bool:
     return "/!" in path
 
 
+def elements(path: str) -> list[str]:
+    return [label.split(".")[0] for label in path.split("/")]
+
+
 @lru_cache(maxsize=4096)
 def article_region(slots: tuple[tuple[str, int, bool, int], ...]) -> tuple[str, frozenset[str]]:
-    """The path of the region that holds a host's varying text, and the template's paths, from its slots' statistics."""
+    """The path of the region that holds a host's varying text, and the template's paths, from its slots' statistics.
+
+    The region is never a part of an article or main element, and never leaves the pages' titles outside.
+    """
     own = [s for s in slots if not is_furniture(s[0])]
     varying = [s for s in own if s[2]] or own
     template = frozenset(p for p, pages, varies, _ in own if not varies and pages >= TEMPLATE_PAGES) if any(s[2] for s in own) else frozenset()
+    titles = next((t for h in ("h1", "h2") if (t := [s[0] for s in varying if h in elements(s[0])])), [])
     region = ""
     while True:
         parts: dict[str, int] = {}
@@ -153,9 +161,17 @@ def article_region(slots: tuple[tuple[str, int, bool, int], ...]) -> tuple[str,
                 parts[part] = parts.get(part, 0) + chars
         total = sum(parts.values()) + sum(s[3] for s in varying if s[0] == region)
         part = max(parts, key=parts.get, default="")
-        if not part or part.split(".")[0] not in REGIONS or parts[part] < HOLDS * total or any(x.split(".")[0] == "h1" for x in parts):
-            return region, template
-        region += f"/{part}"
+        if not part or part.split(".")[0] not in REGIONS or parts[part] < HOLDS * total:
+            break
+        inner = f"{region}/{part}"
+        if any(t.startswith(f"{region}/") and not t.startswith(f"{inner}/") for t in titles):
+            break
+        region = inner
+    around = elements(region)
+    for tag in ("article", "main"):
+        if tag in around:
+            return "/".join(region.split("/")[:around.index(tag) + 1]), template
+    return region, template
 
 
 def surveyor() -> Callable[..., map]:
