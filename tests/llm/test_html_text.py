@@ -33,6 +33,12 @@ def test_equal_pages_keep_their_text(spark):
     assert texts(spark, [(k, "http://a.example/", article, None) for k in range(40)]) == dict.fromkeys(range(40), "Head\nText\ntail")
 
 
+def test_constant_parts_of_the_article_stay(spark):
+    page = lambda k, more: f"<body><div>Site</div><article><h1>Title {k}</h1><h2>Ingredients</h2><p>Text {k}</p>{more}</article></body>"
+    rows = [(k, "http://a.example/", page(max(k, 40), "<table><tr><td>Table</table>" if k <= 40 else ""), None) for k in range(60)]
+    assert texts(spark, rows) == {k: f"Title {max(k, 40)}\nIngredients\nText {max(k, 40)}" + "\nTable" * (k <= 40) for k in range(60)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "no url", "", None), (3, "http://a.example", "plain & simple <", None), (4, "http://b.example", "<p>cut <a href='x", None),
             (5, "http://c.example", "<div>" * 3000 + "deep", None), (6, "http://d.example", "<!-- open <p>x", None), (None, None, "<script>x", None)]

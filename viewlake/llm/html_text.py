@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction: what a host's pages share is its template, what varies is content.
 
 Each page becomes a tree of block elements, repeated siblings merged. The pages of a host are aligned with the host's
-most common tree by simple tree matching. Nodes whose text never changes are template; the region that holds the
-varying text is the article. Menus, adverts and other furniture that vary too are told by their elements and names.
+most common tree by simple tree matching. Text that never changes does not tell where the article is; the region
+that holds the varying text is the article, with all that stands in it. Menus, adverts and other furniture that vary too are told by their elements and names.
 """
 
 from __future__ import annotations
@@ -39,8 +39,6 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements nested deeper belong to their ancestor at this depth.
 DEEPEST = 100
-#: A node with the same text on all of at least so many pages is template even inside the article.
-TEMPLATE_PAGES = 30
 #: The part of a region's text that one part must hold for the article to lie in it.
 HOLDS = 0.8
 #: Hosts whose wrappers are sent to every executor; with more, pages and wrappers are joined by a shuffle.
@@ -143,23 +141,22 @@ def elements(path: str) -> list[str]:
 
 
 @lru_cache(maxsize=4096)
-def article_region(slots: tuple[tuple[str, int, bool, int], ...]) -> tuple[str, frozenset[str]]:
-    """The path of the region that holds a host's varying text, and the template's paths, from its slots' statistics.
+def article_region(slots: tuple[tuple[str, bool, int], ...]) -> str:
+    """The path of the region that holds a host's varying text, from its slots' statistics.
 
     The region is never a part of an article or main element, and never leaves the pages' titles outside.
     """
     own = [s for s in slots if not is_furniture(s[0])]
-    varying = [s for s in own if s[2]] or own
-    template = frozenset(p for p, pages, varies, _ in own if not varies and pages >= TEMPLATE_PAGES) if any(s[2] for s in own) else frozenset()
+    varying = [s for s in own if s[1]] or own
     titles = next((t for h in ("h1", "h2") if (t := [s[0] for s in varying if h in elements(s[0])])), [])
     region = ""
     while True:
         parts: dict[str, int] = {}
-        for path, _, _, chars in varying:
+        for path, _, chars in varying:
             if path.startswith(f"{region}/"):
                 part = path[len(region) + 1:].split("/")[0]
                 parts[part] = parts.get(part, 0) + chars
-        total = sum(parts.values()) + sum(s[3] for s in varying if s[0] == region)
+        total = sum(parts.values()) + sum(s[2] for s in varying if s[0] == region)
         part = max(parts, key=parts.get, default="")
         if not part or part.split(".")[0] not in REGIONS or parts[part] < HOLDS * total:
             break
@@ -170,29 +167,34 @@ def article_region(slots: tuple[tuple[str, int, bool, int], ...]) -> tuple[str,
     around = elements(region)
     for tag in ("article", "main"):
         if tag in around:
-            return "/".join(region.split("/")[:around.index(tag) + 1]), template
-    return region, template
+            return "/".join(region.split("/")[:around.index(tag) + 1])
+    return region
 
 
 def surveyor() -> Callable[..., map]:
-    """The function that gives some pages' trees and the hash and length of the text at each path."""
+    """The function that gives some pages' trees, the hash and length of the text at each path, and a hash of it all."""
     from xxhash import xxh3_64_intdigest
 
     def survey(html: bytes | None) -> tuple:
         texts: dict[str, list[str]] = {}
         for path, text in blocks_of(html.decode("utf-8", "replace") if html else ""):
             texts.setdefault(path, []).append(text)
-        return (json.dumps(tree_of(list(texts))), list(texts), [xxh3_64_intdigest("\n".join(t)) - (1 << 63) for t in texts.values()],
-                [sum(map(len, t)) for t in texts.values()])
+        hashes = [xxh3_64_intdigest("\n".join(t)) - (1 << 63) for t in texts.values()]
+        own = "\n".join(f"{p} {h}" for p, h in zip(texts, hashes) if not is_furniture(p))
+        return (json.dumps(tree_of(list(texts))), list(texts), hashes, [sum(map(len, t)) for t in texts.values()],
+                xxh3_64_intdigest(own) - (1 << 63))
 
     return lambda pages: map(survey, pages)
 
 
 def wrappers(pages: DataFrame, html: str, host: str) -> DataFrame:
-    """One row per host: its slots, with the pages that have each, whether its text varies, and its characters."""
+    """One row per host: its slots, with whether the text varies, and its characters.
+
+    Pages that differ in furniture only count once. Text that a single page has is not known to be template: it varies.
+    """
     seen = annotate(pages.select(F.col(host).alias("host"), F.col(html).alias("html")), ["html"],
-                    "tree string, paths array<string>, hashes array<long>, chars array<long>", surveyor)
-    seen = stored(seen.select("host", "found.*"), "page-trees")
+                    "tree string, paths array<string>, hashes array<long>, chars array<long>, print long", surveyor)
+    seen = stored(seen.select("host", "found.*").dropDuplicates(["host", "print"]), "page-trees")
     common = (seen.groupBy("host", "tree").count().groupBy("host")
               .agg(F.max_by("tree", F.struct("count", "tree")).alias("host_tree")))
 
@@ -205,18 +207,16 @@ def wrappers(pages: DataFrame, html: str, host: str) -> DataFrame:
                        "matched array<boolean>", lambda: match)
     slots = matched.select("host", F.explode(F.arrays_zip("paths", "hashes", "chars", "found.matched")).alias("x"))
     slots = (slots.where("x.matched").groupBy("host", F.col("x.paths").alias("path"))
-             .agg(F.count("*").alias("pages"), (F.min("x.hashes") != F.max("x.hashes")).alias("varies"), F.sum("x.chars").alias("chars")))
-    return slots.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("path", "pages", "varies", "chars"))).alias("slots"))
+             .agg(((F.min("x.hashes") != F.max("x.hashes")) | (F.count("*") == 1)).alias("varies"), F.sum("x.chars").alias("chars")))
+    return slots.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("path", "varies", "chars"))).alias("slots"))
 
 
 def main_text(html: bytes | None, slots: list[dict] | None) -> str:
     """The blocks of a page in its host's article region; of the page's own region if it lacks the host's."""
     blocks = [b for b in blocks_of(html.decode("utf-8", "replace") if html else "") if not is_furniture(b[0])]
     inside = lambda region: [(p, t) for p, t in blocks if p == region or p.startswith(f"{region}/")]
-    region, template = article_region(tuple((s["path"], s["pages"], s["varies"], s["chars"]) for s in slots or ()))
-    if not (found := inside(region)) or not slots:
-        found, template = inside(article_region(tuple((p, 1, True, len(t)) for p, t in blocks))[0]), frozenset()
-    return "\n".join(t for p, t in found if p not in template)
+    found = inside(article_region(tuple((s["path"], s["varies"], s["chars"]) for s in slots))) if slots else []
+    return "\n".join(t for _, t in found or inside(article_region(tuple((p, True, len(t)) for p, t in blocks))))
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", into: str = "text") -> DataFrame:
@@ -224,7 +224,7 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", into: s
 
     White space within a block becomes one space and character references are decoded. Null and empty pages, and
     pages without an article, give an empty text. Pages without a host form a host of their own. Repeated pages
-    count as often as they come; a host whose pages are all equal has no template, so they keep their text.
+    count once when the template is learned. Text inside the article stays even if all pages of the host have it.
     """
     host, slots, found = (free_name(pages, x) for x in ("host", "slots", "main"))
     named = pages.withColumn(host, F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")))
