@@ -1,4 +1,4 @@
-from viewlake.llm.html_text import aligned, extract_text, tree_of
+from viewlake.llm.html_text import aligned, blocks_of, extract_text, tree_of
 
 SCHEMA = "page_id long, url string, html string, host string"
 
@@ -47,6 +47,13 @@ def test_odd_pages(spark):
     assert out.columns == ["page_id", "url", "html", "host", "text"] and out.limit(0).count() == 0
 
 
+def test_icons_hide_no_text():
+    text = lambda html: [t for _, t in blocks_of(html)]
+    assert text("<ul><li><svg class='icon'/>Menu</ul><p>One<math/> two<p><svg><svg><text>a</text></svg><text>b</text></svg>Three") == ["Menu", "One two", "Three"]
+    assert text("<p><svg class=icon><p>One<button><p>Two<svg><text>a</text></svg>") == ["One", "Two"]
+    assert text("<p>One<style>p {}<p>Two") == ["One"]
+
+
 def test_tree_matching_keeps_order():
     a, b = tree_of(["/x/p", "/x/q", "/y", "/z"]), tree_of(["/z", "/x/q", "/x/r", "/y"])
     assert aligned(a, b) == (3, ["/x", "/x/q", "/y"])

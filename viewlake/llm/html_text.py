@@ -24,8 +24,11 @@ td th caption blockquote pre figure figcaption address hr details summary center
 menu dialog head title""".split())
 #: Elements that hold regions rather than one block of text.
 REGIONS = frozenset("html body main article section div center td table tbody tr".split())
-#: Elements whose content is no text of the page, and those that never hold an article's text.
+#: Elements whose content is no text of the page.
 RAW = frozenset("script style noscript template iframe textarea svg object select button math canvas video audio".split())
+#: Of these, the ones that hide the rest of the page if they are not closed.
+HIDES_REST = frozenset("script style noscript iframe textarea".split())
+#: Elements that never hold an article's text.
 FURNITURE = frozenset("head title nav footer aside form menu dialog fieldset header".split())
 #: Words in class, id and role attributes that mark furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
@@ -45,12 +48,26 @@ HOLDS = 0.8
 BROADCAST_HOSTS = 20_000
 
 
+def element_ends(tag: str, html: str) -> dict[int, int]:
+    """Where each closed ``tag`` element ends, by the end of its start tag; self-closed svg and math have no content."""
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for found in re.finditer(rf"""<(/?){tag}(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", html, re.I):
+        if not found[1]:
+            if tag not in ("svg", "math") or not found[2].endswith("/"):
+                opened.append(found.end())
+        elif opened:
+            ends[opened.pop()] = found.end()
+    return ends
+
+
 def blocks_of(html: str) -> list[tuple[str, str]]:
     """(path, text) of every block of text in page order; paths name the elements around it, furniture with a ``!``."""
     out: list[tuple[str, str]] = []
     open_tags: list[str] = []
     paths: list[str] = [""]
     line: list[str] = []
+    ends_of: dict[str, dict[int, int]] = {}
 
     def flush() -> None:
         if line:
@@ -74,9 +91,13 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag in RAW and not end:
+        if tag in HIDES_REST and not end:
             closing = re.compile(f"</{tag}\\s*>", re.I).search(html, at)
             at = closing.end() if closing else len(html)
+        elif tag in RAW and not end:
+            if tag not in ends_of:
+                ends_of[tag] = element_ends(tag, html)
+            at = ends_of[tag].get(at, at)
         elif tag == "br":
             line.append(" ")
         elif tag not in BLOCKS:
