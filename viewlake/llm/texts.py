@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,6 +61,19 @@ def annotate(df: DataFrame, inputs: list[str], schema: str, start: Callable[[],
     return df.mapInArrow(run, out)
 
 
+def stream(df: DataFrame, schema: StructType, run: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
+    """The rows that ``run`` makes from the rows of each partition, taken in their order; few rows are held at a time."""
+    kinds = to_arrow_schema(schema)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (whole.slice(k, SLICE_ROWS) for whole in batches for k in range(0, whole.num_rows, SLICE_ROWS))
+        made = run(row for part in parts for row in zip(*(c.to_pylist() for c in part.columns)))
+        while rows := list(islice(made, SLICE_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), kinds.types)], names=kinds.names)
+
+    return df.mapInArrow(of, schema)
+
+
 def plain(column: pa.Array) -> list:
     """An Arrow column as Python values; strings as UTF-8 bytes."""
     if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
