@@ -3,12 +3,14 @@
 Size batches need a dense row number per lane; it comes from a distributed
 ordinal, not a window over the whole lane. Time batches are arithmetic on the
 arrival time. Hybrid batches follow a sequential rule (a size close restarts
-the timer); they are computed chunk-parallel with state propagation between
-chunks, so a hot lane is spread over many tasks.
+the timer): one light pass over the times finds the state before each chunk of
+a lane, and the chunks are then labelled in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -79,101 +81,55 @@ def hybrid_labels(times_us: np.ndarray, size: int, period_us: int, state: tuple)
 
 
 CHUNK_ROWS = 1_000_000
-MAX_ROUNDS = 8
 NO_DEADLINE = -(1 << 62)
-_SUMMARY = "__chunk long, out_anchor long, out_deadline long, out_count long, opened long"
-
-
-def _run_chunk(pdf: pd.DataFrame, size: int, period_us: int) -> tuple[np.ndarray, tuple]:
-    """Hybrid labels of one chunk (0 = the batch open when it starts) and its outgoing state."""
-    anchor, deadline, count = (int(pdf[c].iloc[0]) for c in ("in_anchor", "in_deadline", "in_count"))
-    local, (anchor, after, count, opened) = hybrid_labels(
-        pdf["__t"].to_numpy(), size, period_us, (anchor, None if deadline == NO_DEADLINE else deadline, count, 0))
-    return local, (anchor, NO_DEADLINE if after is None else after, count, opened)
 
 
 def batch_hybrid(df: DataFrame, lane: str, time_col: str, order: str, size: int, period, origin,
                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Close a batch at ``size`` rows or at the next tick; a size close restarts the timer.
 
-    The rule is sequential within a lane, but its state (anchor, deadline, open
-    count) resynchronises at every size close. Rows are numbered in (lane, time,
-    order) by a distributed ordinal and cut into chunks of at most
-    ``chunk_rows``. Every chunk runs in parallel from a guessed incoming state;
-    the true incoming states are propagated over the small per-chunk table and
-    only chunks whose incoming state changed run again, until nothing changes
-    (lanes that have not settled after a few rounds finish chunk by chunk). A
-    last parallel pass labels the rows, offset by a prefix sum of the batches
-    each chunk opened. The result is exact and no task holds more than a chunk.
+    The rule is sequential within a lane: where a batch ends depends on all before it. So a first pass runs through
+    the arrival times of each lane, stepping from batch to batch, and notes the state before every chunk of
+    ``chunk_rows`` rows. A second pass labels the chunks in parallel from those states. The first pass reads one number
+    per row and holds a few thousand at a time; the number of jobs is the same for any number of chunks.
     """
     size = _check_size(size)
     period_us = _check_period(period)
     origin_us = to_micros(origin)
-    spark = df.sparkSession
     rows = with_ordinal(df.withColumn("__t", F.unix_micros(F.col(time_col))), [lane, "__t", order], "__g")
-    rows = rows.withColumn("__chunk", F.floor(F.col("__g") / F.lit(int(chunk_rows))).cast("long")).drop("__g")
-    lane_type = rows.schema[lane].dataType.simpleString()
-    # One row per chunk reaches the driver: bounded by rows / chunk_rows.
-    chunks = sorted((r[0], r[1]) for r in rows.select(lane, "__chunk").distinct().collect())
-    state_schema = f"`{lane}` {lane_type}, __chunk long, in_anchor long, in_deadline long, in_count long"
-
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__t", order], kind="stable")
-        _, out = _run_chunk(pdf, size, period_us)
-        return pd.DataFrame([(pdf[lane].iloc[0], int(pdf["__chunk"].iloc[0]), *out)],
-                            columns=[lane, "__chunk", "out_anchor", "out_deadline", "out_count", "opened"])
-
-    def run(which: list) -> dict:
-        states = spark.createDataFrame([(c[0], c[1], *incoming[c]) for c in which], state_schema)
-        # ``states`` holds one row per chunk being run.
-        got = (rows.join(F.broadcast(states), [lane, "__chunk"]).groupBy(lane, "__chunk")
-               .applyInPandas(summarise, f"`{lane}` {lane_type}, " + _SUMMARY).collect())
-        return {(r[0], r["__chunk"]): (r["out_anchor"], r["out_deadline"], r["out_count"], r["opened"])
-                for r in got}
-
-    incoming = {c: (origin_us, NO_DEADLINE, 0) for c in chunks}
-    outgoing: dict = {}
-    # Only a chunk followed by another of its lane needs its outgoing state.
-    has_next = {prev for prev, cur in zip(chunks, chunks[1:]) if prev[0] == cur[0]}
-    pending = [c for c in chunks if c in has_next]
-    for _ in range(MAX_ROUNDS):
-        if not pending:
-            break
-        outgoing.update(run(pending))
-        pending = []
-        for prev, cur in zip(chunks, chunks[1:]):
-            if prev[0] == cur[0] and incoming[cur] != outgoing[prev][:3]:
-                incoming[cur] = outgoing[prev][:3]
-                if cur in has_next:
-                    pending.append(cur)
-    pending_set = set(pending)
-    for prev, cur in zip(chunks, chunks[1:]):
-        if prev[0] != cur[0]:
-            continue
-        if incoming[cur] != outgoing[prev][:3] or cur in pending_set:
-            incoming[cur] = outgoing[prev][:3]
-            if cur in has_next:
-                outgoing.update(run([cur]))
-
-    offsets, base, last_lane = [], -1, object()
-    for c in chunks:
-        if c[0] != last_lane:
-            base, last_lane = -1, c[0]
-        offsets.append((c[0], c[1], *incoming[c], base))
-        if c in has_next:
-            base += outgoing[c][3]
-    states = spark.createDataFrame(offsets, state_schema + ", __base long")
+    rows = rows.withColumn("__chunk", F.floor(F.col("__g") / F.lit(int(chunk_rows))).cast("long"))
+    lane_field = rows.schema[lane]
+    states_schema = T.StructType([lane_field] + [T.StructField(c, T.LongType()) for c in (
+        "__chunk", "__anchor", "__deadline", "__count", "__batch")])
+
+    def states(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, chunk, state = object(), None, None
+        for part in parts:
+            found = []
+            for (key, number), times in part.groupby([lane, "__chunk"], sort=False, dropna=False)["__t"]:
+                if key != current:
+                    current, chunk, state = key, None, (origin_us, None, 0, -1)
+                if number != chunk:
+                    chunk = number
+                    anchor, deadline, count, batch = state
+                    found.append((key, number, anchor, NO_DEADLINE if deadline is None else deadline, count, batch))
+                _, state = hybrid_labels(times.to_numpy(), size, period_us, state)
+            yield pd.DataFrame(found, columns=states_schema.names)
+
+    by_lane = rows.select(lane, "__g", "__chunk", "__t").repartition(lane).sortWithinPartitions(lane, "__g")
+    # One row per chunk, so the table is a millionth of the rows.
+    entry = F.broadcast(by_lane.mapInPandas(states, states_schema))
     out_schema = T.StructType(list(df.schema.fields) + [T.StructField("batch_no", T.LongType())])
     columns = df.columns
 
     def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__t", order], kind="stable")
-        local, _ = _run_chunk(pdf, size, period_us)
-        return pdf[columns].assign(batch_no=pdf["__base"].to_numpy() + local)
+        pdf = pdf.sort_values("__g", kind="stable")
+        anchor, deadline, count, batch = (int(pdf[c].iloc[0]) for c in ("__anchor", "__deadline", "__count", "__batch"))
+        labels, _ = hybrid_labels(pdf["__t"].to_numpy(), size, period_us,
+                                  (anchor, None if deadline == NO_DEADLINE else deadline, count, batch))
+        return pdf[columns].assign(batch_no=labels)
 
-    # ``states`` holds one row per chunk.
-    return (rows.join(F.broadcast(states), [lane, "__chunk"]).groupBy(lane, "__chunk")
-            .applyInPandas(label, out_schema))
+    return rows.join(entry, [lane, "__chunk"]).groupBy(lane, "__chunk").applyInPandas(label, out_schema)
 
 
 # Reference SQL (DuckDB) with the default size (10), period (5 minutes) and origin.

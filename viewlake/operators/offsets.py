@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
+#: Offsets that are counted together.
+OFFSET_BLOCK = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -36,20 +38,24 @@ def offset_ledger(raw: DataFrame, dead_letters: DataFrame) -> DataFrame:
 def consumer_lag(commits: DataFrame, positions: DataFrame) -> DataFrame:
     """Per group and partition: latest committed offset, topic end offset and lag in messages.
 
-    The latest commits (one row per group and partition) are broadcast after a
-    size check; each topic position is compared with its partition's commits and
-    counted with a map-side-combined aggregate.
+    Topic positions are counted once per block of offsets, whatever the number of
+    groups. A group's lag is the sum of the blocks behind the one its commit falls
+    in, and of that block's offsets from the commit on; only those are compared.
     """
-    latest = latest_commit_per_partition(commits)
-    ends = positions.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    behind = (positions.select("partition", "offset")
-              .join(broadcast_if_small(latest), "partition")
+    latest = latest_commit_per_partition(commits).withColumn("block", F.floor(F.col("committed") / OFFSET_BLOCK))
+    blocked = positions.select("partition", "offset", F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+    counts = blocked.groupBy("partition", "block").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"))
+    ends = counts.groupBy("partition").agg((F.max("last") + 1).alias("end_offset"))
+    # Both sides hold one row per block or group: a group meets each later block of its partition.
+    behind = (latest.select("group_id", "partition", F.col("block").alias("own")).join(counts, "partition")
+              .filter(F.col("block") > F.col("own")).groupBy("group_id", "partition").agg(F.sum("n").alias("later")))
+    within = (blocked.join(latest.select("group_id", "partition", "block", "committed"), ["partition", "block"])
               .filter(F.col("offset") >= F.col("committed"))
-              .groupBy("group_id", "partition").agg(F.count(F.lit(1)).alias("lag")))
-    return (latest.join(ends, "partition", "left")
-            .join(behind, ["group_id", "partition"], "left")
-            .select("group_id", "partition", "committed", "end_offset",
-                    F.coalesce(F.col("lag"), F.lit(0)).cast("long").alias("lag")))
+              .groupBy("group_id", "partition").agg(F.count(F.lit(1)).alias("here")))
+    lag = F.coalesce("later", F.lit(0)) + F.coalesce("here", F.lit(0))
+    return (latest.join(ends, "partition", "left").join(behind, ["group_id", "partition"], "left")
+            .join(within, ["group_id", "partition"], "left")
+            .select("group_id", "partition", "committed", "end_offset", lag.cast("long").alias("lag")))
 
 
 def commit_resets(commits: DataFrame) -> DataFrame:

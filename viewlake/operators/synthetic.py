@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash, seeded_int, seeded_unit
-from .ordinal import with_ordinal
 
 # The three ways the producer corrupts an event, equally likely.
 DEFECT_KINDS = ["empty_page", "negative_duration", "bad_encoding"]
@@ -44,17 +43,38 @@ def inject_defects(events: DataFrame, ids: list[str], rate: float = 0.05, seed:
     })
 
 
+#: Draws are 32-bit numbers; their halves are counted one after the other.
+DRAW_HALF = 1 << 16
+
+
+def share_limit(draws: DataFrame, rate: float) -> int:
+    """The bound below which ``floor(n * rate)`` of the n values in ``draws`` (``draw``: 32-bit numbers) lie.
+
+    Values are counted by their upper half, then those at the bound by their lower half: 65,536 counts reach the
+    driver each time, and nothing is sorted. Equal draws at the bound may leave the number off by one or two.
+    """
+    def bound(column: "F.Column", rows: DataFrame, wanted: int) -> tuple[int, int]:
+        for half, n in sorted(rows.groupBy(column.alias("half")).count().collect()):
+            if n > wanted:
+                return half, wanted
+            wanted -= n
+        return DRAW_HALF, 0
+
+    upper = F.floor(F.col("draw") / DRAW_HALF)
+    high, left = bound(upper, draws, int(draws.count() * rate))
+    low, _ = bound(F.col("draw") % DRAW_HALF, draws.filter(upper == high), left) if left else (0, 0)
+    return high * DRAW_HALF + low
+
+
 def inject_duplicates(messages: DataFrame, ids: list[str], rate: float = 0.01, seed: int = 42) -> DataFrame:
     """Every row with ``is_copy`` false, plus re-sent copies of a seeded ``rate`` share of rows.
 
-    Rows are put in a seeded random order by a distributed ordinal, and every
-    row where ``floor((i + 1) * rate)`` steps up is copied, so the number of
-    copies is ``floor(n * rate)`` exactly.
+    The rows with the lowest draws are copied, as many as the share asks for. Only draws are counted; payloads are
+    neither sorted nor shuffled.
     """
-    shuffled = with_ordinal(messages.withColumn("__h", seeded_hash(seed, "duplicate", *ids)),
-                            ["__h", *ids], "__i")
-    step = F.floor((F.col("__i") + 1) * F.lit(float(rate))) > F.floor(F.col("__i") * F.lit(float(rate)))
-    copies = shuffled.filter(step).select("msg_key", "payload", F.lit(True).alias("is_copy"))
+    draw = seeded_int(seed, "duplicate", DRAW_HALF * DRAW_HALF, *ids)
+    limit = share_limit(messages.select(draw.alias("draw")), rate)
+    copies = messages.filter(draw < limit).select("msg_key", "payload", F.lit(True).alias("is_copy"))
     originals = messages.select("msg_key", "payload", F.lit(False).alias("is_copy"))
     return originals.unionByName(copies)
 
@@ -120,12 +140,12 @@ def _uuid_text(h: "F.Column") -> "F.Column":
 
 
 def gen_page_views(events: DataFrame, ids: list[str], seed: int = 42, pages: int | None = 1000,
-                   users: int | None = 100_000, bounce_rate: float = 0.1) -> DataFrame:
+                   users: int | None = 100_000, bounce_rate: float = 0.1, duration_max: int = VIEW_MAX_MS) -> DataFrame:
     """Fill each synthetic event (with an ``event_time``) with seeded page-view fields.
 
     ``pages`` and ``users`` bound the id cardinality (None: a fresh id per event,
     as the producer does). A share ``bounce_rate`` of views last 1 to 4,999 ms and
-    are bounces; the rest last 10 to 600 s.
+    are bounces; the rest last from 10 s to ``duration_max`` ms.
     """
     def pick_id(field: str, n: int | None) -> "F.Column":
         draw = seeded_hash(seed, field, *ids) if n is None else seeded_int(seed, field, n, *ids)
@@ -133,7 +153,7 @@ def gen_page_views(events: DataFrame, ids: list[str], seed: int = 42, pages: int
 
     bounce = seeded_unit(seed, "bounce", *ids) < F.lit(float(bounce_rate))
     short = seeded_int(seed, "short", BOUNCE_MAX_MS, *ids) + 1
-    long_ = seeded_int(seed, "long", VIEW_MAX_MS - VIEW_MIN_MS + 1, *ids) + VIEW_MIN_MS
+    long_ = seeded_int(seed, "long", duration_max - VIEW_MIN_MS + 1, *ids) + VIEW_MIN_MS
     ip_parts = [seeded_int(seed, f"ip{i}", 256, *ids).cast("string") for i in range(4)]
     agents = F.array(*[F.lit(a) for a in USER_AGENTS])
     regions = F.array(*[F.lit(r) for r in REGIONS])
