@@ -12,3 +12,5 @@ BATCH_ORIGIN_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
 TOP_K = 10
 RAW_RETENTION_DAYS = 30
 LOAD_SLICES = 3
+UNDO_SINCE = "2026-02-10T00:00:00Z"
+UNDO_SINCE_SQL = "TIMESTAMP '2026-02-10 00:00:00'"

@@ -14,23 +14,23 @@ from pyspark.sql import functions as F
 
 from ..functions import sketches
 from ..functions.timefmt import utc_date
-from ..operators import batching, bounces, dead_letters, metrics, offsets, retention, rollups, routing, synthetic
+from ..operators import batching, bounces, dead_letters, metrics, offsets, retention, rollups, routing, synthetic, visitors
 from ..operators.decode import decode_messages
 from ..operators.dedup import payload_fingerprint
 from ..operators.project import encode_messages, project_raw
 from ..operators.validate import dead_letter_rows, validation_errors, with_reason
-from ..schemas import DECODED_COLUMNS, MINUTE_STATE_COLUMNS, RAW_COLUMNS
+from ..schemas import DAILY_SCHEMA, DEAD_LETTER_SCHEMA, DECODED_COLUMNS, MINUTE_STATE_COLUMNS, MINUTE_STATE_TABLE_SCHEMA, RAW_COLUMNS
 from ..sources import sinks
 from ..sources.tables import (COMMITTED_OFFSETS, DEAD_LETTERS, PRODUCE_RECEIPTS, RAW_VIEWS, TRAFFIC_PERIODS,
                               read_table, read_topic, table_path, topic_stream)
 from ..sources.topic import distinct_positions, topic_source
 from ..streaming import batches as stream_batching
 from ..streaming import delivery, ingest as stream_ingest_job, live
-from . import loads, reports
+from . import cycles, loads, reports, traffic
 from .warehouse import Warehouse, run_folder
 
 from ..defaults import (BATCH_ORIGIN, BATCH_PERIOD, BATCH_SIZE, LOAD_SLICES, NOW, PARTITIONS, SEED,
-                        TOP_K)
+                        TOP_K, UNDO_SINCE)
 
 
 def _positions(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -107,14 +107,14 @@ def run_topic_source(spark: SparkSession, root: str) -> DataFrame:
 def run_raw_table_sink(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "raw_table_sink")
     sinks.write_raw_table(_raw(spark, root), path)
-    return spark.read.parquet(path).select(*RAW_COLUMNS, "event_month")
+    return sinks.read_raw_table(spark, path)
 
 
 def run_agg_table_sink(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "agg_table_sink")
     states = rollups.minute_states(_raw(spark, root))
     sinks.write_minute_states(states, wh.minute_states)
-    stored = spark.read.parquet(wh.minute_states)
+    stored = spark.read.schema(MINUTE_STATE_TABLE_SCHEMA).parquet(wh.minute_states)
     sinks.write_hour_table(rollups.hour_rollup(stored.select(*MINUTE_STATE_COLUMNS)), wh.hour_table)
     return stored.select("window_start", "page_id", "view_count", "total_duration", "unique_users",
                          sketches.estimate("unique_users").alias("user_estimate"), "bounce_count", "event_month")
@@ -124,7 +124,7 @@ def run_dlq_table_sink(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "dlq_table_sink")
     rejected = _tagged(spark, root).filter(F.col("reason").isNotNull())
     sinks.write_dead_letters(dead_letter_rows(rejected, NOW), wh.dead_letters)
-    return spark.read.parquet(wh.dead_letters)
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(wh.dead_letters)
 
 
 # Routing and batching ----------------------------------------------------------------------------
@@ -219,7 +219,7 @@ def run_ttl_rollup(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "ttl_rollup")
     sinks.write_raw_table(_raw(spark, root), wh.raw)
     retention.expire_raw_table(spark, wh.raw, f"{wh.root}/page_views_raw_retained", wh.rollups, NOW)
-    return spark.read.parquet(wh.rollups).drop("expired_through")
+    return spark.read.schema(DAILY_SCHEMA).parquet(wh.rollups)
 
 
 def run_daily_page_report(spark: SparkSession, root: str) -> DataFrame:
@@ -230,6 +230,20 @@ def run_top_pages_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_pages_daily(_raw(spark, root), TOP_K)
 
 
+# Visitors --------------------------------------------------------------------------------------------
+
+def run_visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.visitor_sessions(_raw(spark, root))
+
+
+def run_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.active_visitors(_raw(spark, root))
+
+
+def run_visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return visitors.visitor_retention(_raw(spark, root))
+
+
 # Whole jobs ----------------------------------------------------------------------------------------
 
 def run_hourly_page_report(spark: SparkSession, root: str) -> DataFrame:
@@ -253,11 +267,25 @@ def run_resume_ingest(spark: SparkSession, root: str) -> DataFrame:
                         _raw(spark, root), Warehouse.fresh(spark, "resume"), NOW)
 
 
+def run_read_from_commit(spark: SparkSession, root: str) -> DataFrame:
+    return loads.read_from_commit(spark, read_topic(spark, root), read_table(spark, root, COMMITTED_OFFSETS),
+                                  Warehouse.fresh(spark, "read_from_commit"), NOW)
+
+
+def run_nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.nightly_refresh(spark, read_topic(spark, root), _raw(spark, root), read_table(spark, root, COMMITTED_OFFSETS),
+                                  Warehouse.fresh(spark, "nightly_refresh"), NOW)
+
+
+def run_undo_loads(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.undo_loads(spark, _raw(spark, root), read_table(spark, root, DEAD_LETTERS),
+                             read_table(spark, root, COMMITTED_OFFSETS), Warehouse.fresh(spark, "undo_loads"), UNDO_SINCE)
+
+
 def run_raw_compaction(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "raw_compaction")
-    versions = f"{wh.root}/table_versions"
-    loads.compact_raw(spark, _raw(spark, root), f"{wh.root}/page_views_raw_compacted", versions, NOW)
-    return spark.read.parquet(loads.current_version(spark, versions, "page_views_raw")).select(*RAW_COLUMNS)
+    loads.compact_raw(spark, _raw(spark, root), f"{wh.root}/page_views_raw_compacted", wh.versions, NOW)
+    return sinks.read_raw_table(spark, loads.current_version(spark, wh.versions, "page_views_raw")).select(*RAW_COLUMNS)
 
 
 def run_history_backfill_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -359,6 +387,10 @@ def run_topic_sink(spark: SparkSession, root: str) -> DataFrame:
                              ["event_time", "kafka_partition", "kafka_offset"])
 
 
+def run_produce_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.produce_traffic(spark, read_table(spark, root, TRAFFIC_PERIODS), run_folder(spark, "produce_traffic"), SEED, PARTITIONS)
+
+
 # Streams ---------------------------------------------------------------------------------------------------
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -44,7 +44,31 @@ RAW_SCHEMA = T.StructType([
     T.StructField("processed_time", T.TimestampType()),
 ])
 
-DEAD_LETTER_COLUMNS = ["error_time", "raw_message", "error_reason", "kafka_offset", "kafka_partition"]
+# The stored raw table: raw rows plus the month folder of event_date.
+RAW_TABLE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("event_month", T.IntegerType())])
+
+DEAD_LETTER_SCHEMA = T.StructType([
+    T.StructField("error_time", T.TimestampType()),
+    T.StructField("raw_message", T.StringType()),
+    T.StructField("error_reason", T.StringType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+])
+DEAD_LETTER_COLUMNS = DEAD_LETTER_SCHEMA.names
+
+# Dead letters that were loaded after all.
+REPLAYED_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("replayed_at", T.TimestampType()),
+])
+
+# Fingerprints of counted payloads, with the hour and the day of their event time counted from 1970.
+SEEN_SCHEMA = T.StructType([
+    T.StructField("fingerprint", T.BinaryType()),
+    T.StructField("event_hour", T.IntegerType()),
+    T.StructField("event_day", T.IntegerType()),
+])
 
 MINUTE_STATE_COLUMNS = ["window_start", "page_id", "view_count", "total_duration", "unique_users", "bounce_count"]
 
@@ -63,8 +87,38 @@ MINUTE_STATE_TABLE_SCHEMA = T.StructType(MINUTE_STATE_SCHEMA.fields + [T.StructF
 
 HOUR_COLUMNS = ["window_start", "page_id", "view_count", "avg_duration", "unique_users", "bounce_rate"]
 
+# Views, view time and bounces per minute, page and user: exact user counts follow from these rows.
+MINUTE_USER_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("page_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("view_count", T.LongType()),
+    T.StructField("total_duration", T.LongType()),
+    T.StructField("bounce_count", T.LongType()),
+])
+
+# Aggregates that replace expired detail.
+DAILY_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("page_id", T.StringType()),
+    T.StructField("view_count", T.LongType()),
+    T.StructField("total_duration", T.LongType()),
+    T.StructField("unique_users", T.LongType()),
+    T.StructField("bounce_count", T.LongType()),
+])
+
 COMMIT_COLUMNS = ["group_id", "partition", "next_offset", "committed_at"]
 
+# The commit log of a deployment. ``seq`` rises by one with every commit, whatever clock the loads are given.
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("group_id", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("next_offset", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("load_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
 DECODED_COLUMNS = [
     "partition", "offset", "raw_message", "malformed", "page_id", "user_id", "view_duration_ms",
     "event_time", "user_agent", "ip_address", "region", "is_bounce",

@@ -15,13 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.timefmt import month_key, ts_literal, utc_date, utc_month_key
-from ..operators.ordinal import with_ordinal
 from ..operators.routing import partition_by_key
-from pyspark.sql import types as T
-
-from ..schemas import DEAD_LETTER_COLUMNS, MINUTE_STATE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from ..schemas import DEAD_LETTER_COLUMNS, MINUTE_STATE_COLUMNS, MINUTE_USER_SCHEMA, RAW_COLUMNS, RAW_TABLE_SCHEMA
+from .lanes import publish, read_published
 
 RAW_SORT = ["event_date", "page_id", "user_id", "kafka_offset"]
 STATE_SORT = ["window_start", "page_id"]
@@ -51,6 +50,12 @@ def write_minute_states(states: DataFrame, path: str, load_id: str | None = None
     _writer(out, ["event_month"], load_id).parquet(path)
 
 
+def write_minute_users(rows: DataFrame, path: str, load_id: str) -> None:
+    """Store one load's rows per minute, page and user, sorted by minute and page."""
+    out = rows.select(*MINUTE_USER_SCHEMA.names).repartitionByRange(*STATE_SORT, "user_id").sortWithinPartitions(*STATE_SORT)
+    _writer(out, [], load_id).parquet(path)
+
+
 def write_hour_table(hours: DataFrame, path: str, load_id: str | None = None) -> None:
     """Store hour rows or states unpartitioned, sorted by window and page."""
     out = hours.repartitionByRange(*STATE_SORT).sortWithinPartitions(*STATE_SORT)
@@ -74,42 +79,29 @@ def write_dead_letters(letters: DataFrame, path: str, load_id: str | None = None
 def write_topic(messages: DataFrame, path: str, partitions: int, sent_at, order: list[str]) -> DataFrame:
     """Publish keyed messages to a file-backed topic, one folder per partition.
 
-    Each message is routed by the FNV-1a hash of its key; offsets are dense per
-    partition in ``order``; ``broker_time`` is ``sent_at``. Appends, and returns
-    the written messages as they read back.
+    Each message is routed by the FNV-1a hash of its key. Offsets are dense per
+    partition in ``order`` and go on where the publish before ended;
+    ``broker_time`` is ``sent_at``. Returns the topic as it reads back.
     """
-    routed = partition_by_key(messages, "msg_key", partitions, "partition")
-    numbered = with_ordinal(routed, ["partition", *order], "__g")
-    base = numbered.groupBy("partition").agg(F.min("__g").alias("__base"))
-    # One row per topic partition: bounded by ``partitions``.
-    out = (numbered.join(F.broadcast(base), "partition")
-           .select("partition", (F.col("__g") - F.col("__base")).alias("offset"), "msg_key", "payload",
-                   ts_literal(sent_at).alias("broker_time")))
-    out.write.mode("append").partitionBy("partition").parquet(path)
-    return spark_read_topic(messages.sparkSession, path)
-
-
-def spark_read_topic(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select("partition", "offset", "msg_key", "payload", "broker_time")
+    routed = partition_by_key(messages, "msg_key", partitions, "partition").withColumn("broker_time", ts_literal(sent_at))
+    publish(routed, path, order)
+    return read_published(messages.sparkSession, path)
 
 
-def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def read_load(spark: SparkSession, path: str, schema: T.StructType, load_id: str) -> DataFrame:
+    """The rows one load wrote to the table at ``path`` (empty when it wrote none)."""
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])).parquet(path)
+    return df.filter(F.col("load_id") == load_id).drop("load_id")
 
 
 def read_raw_load(spark: SparkSession, path: str, load_id: str) -> DataFrame:
-    """The raw rows one load wrote (empty when it wrote none)."""
-    schema = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("event_month", T.IntegerType()),
-                                                     T.StructField("load_id", T.StringType())])
-    df = spark.read.schema(schema).parquet(path)
-    return df.filter(F.col("load_id") == load_id).select(*RAW_COLUMNS)
+    """The raw rows one load wrote."""
+    return read_load(spark, path, RAW_TABLE_SCHEMA, load_id).select(*RAW_COLUMNS)
 
 
 def read_raw_table(spark: SparkSession, path: str, months: list[int] | None = None) -> DataFrame:
     """Raw rows, optionally only some months (pruned at the folder level)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(RAW_TABLE_SCHEMA).parquet(path)
     if months:
         df = df.filter(F.col("event_month").isin([int(m) for m in months]))
     return df

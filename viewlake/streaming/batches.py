@@ -16,11 +16,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.timefmt import duration_micros, to_micros
 from ..operators.batching import _check_size, hybrid_labels
-from ..plans.warehouse import Warehouse
+from ..plans.warehouse import Warehouse, read_table_or_empty
 from .common import run_available
 
 OUTPUT_SCHEMA = "partition int, offset long, batch_no long"
@@ -77,4 +78,4 @@ def stream_batches(spark: SparkSession, messages: DataFrame, wh: Warehouse, mode
     out = f"{wh.root}/batches_{mode}"
     run_available(lanes.writeStream.format("parquet").option("path", out).outputMode("append"),
                   f"{wh.root}/_checkpoints/batches_{mode}")
-    return spark.read.parquet(out)
+    return read_table_or_empty(spark, out, T._parse_datatype_string(OUTPUT_SCHEMA))
