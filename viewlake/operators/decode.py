@@ -1,12 +1,8 @@
 """Decoding topic payloads into typed event fields.
 
-The payload is parsed once against the event schema with a corrupt-record
-column, which catches bad syntax, single quotes, a non-object root and fields
-of the wrong JSON type (a duration that is not an integer, a non-boolean
-bounce flag). Text fields accept any JSON type there, so the types of a variant
-are checked as well. Spark's parser stops after the first value; text behind it
-would have to close both ``[payload]`` and ``{"v":payload}`` to pass, and the
-trimmed text must open and close with braces. Everything stays in the JVM.
+A payload is parsed once, into a variant, together with its hash: ``[payload, hash]``.
+That catches bad syntax, single quotes and text behind the value. Then the JSON types
+of the event's own fields are checked and their values taken. Everything stays in the JVM.
 """
 
 from __future__ import annotations
@@ -25,24 +21,40 @@ _SHAPE_SCHEMA = T.ArrayType(T.StructType([]))
 _STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
            "allowNonNumericNumbers": "false"}
 _INSIDE_SCHEMA = T.StructType([T.StructField("v", T.StructType([]))])
-#: A text field of another JSON type than string or null, in the printed type of a variant object.
-_NOT_TEXT = r"(?:<|, )(?:%s): (?!STRING|VOID)" % "|".join(n for n, t in EVENT_FIELDS if t == T.StringType())
 _JSON_SPACE = " \t\n\r"
 
 EVENT_OUTPUT = ["page_id", "user_id", "view_duration_ms", "event_time", "user_agent", "ip_address",
                 "region", "is_bounce"]
 
 
-def _one_value_count(payload: Column) -> Column:
-    """How many JSON values the payload holds at top level (null when it is not JSON)."""
-    return F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), _SHAPE_SCHEMA,
-                              {"allowSingleQuotes": "false"}))
+def _by_variant(payload: Column, parsed: Column) -> Column:
+    """The event fields of a payload that parsed as ``[payload, its hash]``; null where it is no event.
+
+    The array ends with the hash only if nothing follows the payload's first value. Only the event's own fields are
+    checked for their JSON types, not fields of that name further inside.
+    """
+    good = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(payload)) & F.ltrim(payload, F.lit(_JSON_SPACE)).startswith("{")
+    fields = []
+    for name, kind in EVENT_FIELDS:
+        path, text = f"$[0].{name}", kind.simpleString()
+        found = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+        good = good & F.coalesce(found.isin(text.upper(), "VOID"), F.lit(True))
+        fields.append(F.try_variant_get(parsed, path, text).alias(name))
+    return F.when(F.coalesce(good, F.lit(False)), F.struct(*fields))
 
 
-def _ends_after_value(payload: Column) -> Column:
-    """Whether the payload is also a complete value as a member of an object."""
+def _by_schema(payload: Column) -> Column:
+    """The event fields of a payload that has no variant: names given twice (the last one counts) or a huge text.
+
+    It has to be one value both inside an array and inside an object, which no text behind the value can fake.
+    """
+    parsed = F.from_json(payload, _PARSE_SCHEMA, _STRICT)
+    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), _SHAPE_SCHEMA, {"allowSingleQuotes": "false"})) == 1
     inside = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), _INSIDE_SCHEMA, {"allowSingleQuotes": "false"})
-    return inside["v"].isNotNull()
+    trimmed = F.btrim(payload, F.lit(_JSON_SPACE))
+    # Most of these payloads were cut short, which the first checks see without parsing.
+    good = trimmed.startswith("{") & trimmed.endswith("}") & parsed[_CORRUPT].isNull() & alone & inside["v"].isNotNull()
+    return F.when(F.coalesce(good, F.lit(False)), F.struct(*[parsed[n].alias(n) for n, _ in EVENT_FIELDS]))
 
 
 def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -51,30 +63,19 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     Event fields are null for malformed payloads. ``event_time`` is the RFC 3339
     timestamp in UTC truncated to microseconds, null when absent or not RFC 3339.
 
-    Both parses run inside a one-row ``inline`` generator: filters on decoded
+    Each step runs inside a one-row ``inline`` generator: filters on decoded
     fields (such as validation rules) cannot be pushed below a generator, so the
     JSON is parsed once per row instead of once per rule that reads a field.
     """
     p = F.col(payload)
-    parsed = F.struct(F.from_json(p, _PARSE_SCHEMA, _STRICT).alias("__parsed"),
-                      _one_value_count(p).alias("__values"), _ends_after_value(p).alias("__ends"),
-                      F.schema_of_variant(F.try_parse_json(p)).rlike(_NOT_TEXT).alias("__not_text"))
-    staged = df.select("*", F.inline(F.array(parsed)))
-    parsed_col = F.col("__parsed")
-    trimmed = F.btrim(p, F.lit(_JSON_SPACE))
-    braced = trimmed.startswith("{") & trimmed.endswith("}")
-    bad = (p.isNull() | parsed_col.isNull() | parsed_col[_CORRUPT].isNotNull() | ~braced
-           | F.coalesce(F.col("__values") != 1, F.lit(True))
-           | ~F.coalesce("__ends", F.lit(False)) | F.coalesce("__not_text", F.lit(False)))
-    staged = staged.select("*", F.inline(F.array(F.struct(bad.alias("__malformed")))))
-    fields = [p.alias("raw_message"), F.col("__malformed").alias("malformed")]
-    for name, _ in EVENT_FIELDS:
-        value = F.when(~F.col("__malformed"), parsed_col[name])
-        fields.append(parse_rfc3339(value).alias("event_time") if name == "timestamp" else value.alias(name))
-    # A second one-row generator materialises the decoded fields, so later
-    # filters read them as plain columns instead of re-deriving them.
-    decoded = staged.select("*", F.inline(F.array(F.struct(*fields))))
-    return decoded.drop("__parsed", "__values", "__ends", "__not_text", "__malformed")
+    array = F.concat(F.lit("["), p, F.lit(","), F.xxhash64(p).cast("string"), F.lit("]"))
+    staged = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(array).alias("__parsed")))))
+    event = F.when(F.col("__parsed").isNotNull(), _by_variant(p, F.col("__parsed"))).otherwise(_by_schema(p))
+    staged = staged.select("*", F.inline(F.array(F.struct(event.alias("__event")))))
+    fields = [parse_rfc3339(F.col("__event")[n]).alias("event_time") if n == "timestamp" else F.col("__event")[n].alias(n)
+              for n, _ in EVENT_FIELDS]
+    return (staged.select("*", p.alias("raw_message"), F.col("__event").isNull().alias("malformed"), *fields)
+            .drop("__parsed", "__event"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
