@@ -28,6 +28,15 @@ def test_headings_leads_and_last_sections_stay(spark):
         assert texts(spark, rows) == {k: f"Title {k}\nLead {k}\n{' '.join([f'word{k}'] * 90)}\nEnd {k}" for k in range(8)}
 
 
+def test_wrappers_named_like_furniture_hide_no_article(spark):
+    body = lambda k: (f"<div class=sidebar>Latest {k} news</div><div class=post><h1>Title {k}</h1><p>{f'word{k} ' * 40}</p></div>"
+                      f"<div class='comments'><p>{f'No{k}! ' * (90 if k == 3 else 5)}</p></div><form class=search>Find {k}</form>")
+    for n, around in enumerate(("form id='aspnetForm'", "div class='layout has-sidebar'", "div class='no-comments'", "div class='layout'")):
+        html = lambda k: f"<body><nav>Menu {k}</nav><{around}><div class='page modal-open'>{body(k)}</div></{around.split()[0]}><footer>{k}</footer></body>"
+        rows = [(k, f"http://h{n}.example/{k}", html(k), None) for k in range(5)]
+        assert texts(spark, rows) == {k: f"Title {k}\n{' '.join([f'word{k}'] * 40)}" for k in range(5)}, around
+
+
 def test_equal_pages_keep_their_text(spark):
     article = "<html><body><nav>Menu</nav><article><header><h1>Head</h1></header><p>Text<aside>Side</aside></p>tail</article><footer>f</footer>"
     assert texts(spark, [(k, "http://a.example/", article, None) for k in range(40)]) == dict.fromkeys(range(40), "Head\nText\ntail")

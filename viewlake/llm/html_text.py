@@ -2,7 +2,8 @@
 
 Each page becomes a tree of block elements, repeated siblings merged. The pages of a host are aligned with the host's
 most common tree by simple tree matching. Text that never changes does not tell where the article is; the region
-that holds the varying text is the article, with all that stands in it. Menus, adverts and other furniture that vary too are told by their elements and names.
+that holds the varying text is the article, with all that stands in it. Menus, adverts and other furniture that vary too
+are told by their elements and names, unless such an element wraps the article itself.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertising s
 cookie cookies consent gdpr notice notices alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs
 sidebar complementary footer contentinfo masthead comment comments disqus replies respond share sharing social related
 recommended newsletter subscribe subscription login search pagination pager""".split())
+#: Furniture by element, whatever it holds. Forms and names mark a wrapper as well, such as ``has-sidebar``.
+NEVER_WRAPS = frozenset("head title nav footer aside menu".split())
 _VOID = frozenset("hr br img input meta link area base col embed source track wbr".split())
 #: Starting one of these ends an open paragraph; list items, cells and rows end their own kind.
 _ENDS_ITS_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -153,12 +156,38 @@ def common_paths(page: str, host: str) -> frozenset[str]:
     return frozenset(aligned(json.loads(page), json.loads(host))[1])
 
 
-def is_furniture(path: str) -> bool:
-    return "/!" in path
+def marked(path: str) -> list[str]:
+    """The beginnings of ``path`` that end in an element marked as furniture, the outermost first."""
+    return [path[:m.end()] for m in re.finditer("/![^/]*", path)] if "/!" in path else []
+
+
+def is_furniture(path: str, wraps: frozenset[str] = frozenset()) -> bool:
+    return any(m not in wraps for m in marked(path))
 
 
 def elements(path: str) -> list[str]:
-    return [label.split(".")[0] for label in path.split("/")]
+    return [label.split(".")[0].lstrip("!") for label in path.split("/")]
+
+
+@lru_cache(maxsize=4096)
+def wrapping(slots: tuple[tuple[str, bool, int], ...]) -> frozenset[str]:
+    """Elements marked as furniture that wrap the article: they hold most of the varying text, and the titles if there are any."""
+    varying = [s for s in slots if s[1]] or slots
+    wraps: set[str] = set()
+    while True:
+        chars: dict[str, int] = {}
+        titled: set[str] = set()
+        for path, _, n in varying:
+            around = next((m for m in marked(path) if m not in wraps), "")
+            chars[around] = chars.get(around, 0) + n
+            if {"h1", "h2"} & set(elements(path)):
+                titled.add(around)
+        free = chars.pop("", 0)
+        able = {m: n for m, n in chars.items() if elements(m)[-1] not in NEVER_WRAPS}
+        most = max(able, key=able.get, default="")
+        if not most or able[most] < HOLDS * (free + able[most]) or "" in titled and most not in titled:
+            return frozenset(wraps)
+        wraps.add(most)
 
 
 @lru_cache(maxsize=4096)
@@ -167,7 +196,8 @@ def article_region(slots: tuple[tuple[str, bool, int], ...]) -> str:
 
     The region is never a part of an article or main element, and never leaves the pages' titles outside.
     """
-    own = [s for s in slots if not is_furniture(s[0])]
+    wraps = wrapping(slots)
+    own = [s for s in slots if not is_furniture(s[0], wraps)]
     varying = [s for s in own if s[1]] or own
     titles = next((t for h in ("h1", "h2") if (t := [s[0] for s in varying if h in elements(s[0])])), [])
     region = ""
@@ -179,7 +209,7 @@ def article_region(slots: tuple[tuple[str, bool, int], ...]) -> str:
                 parts[part] = parts.get(part, 0) + chars
         total = sum(parts.values()) + sum(s[2] for s in varying if s[0] == region)
         part = max(parts, key=parts.get, default="")
-        if not part or part.split(".")[0] not in REGIONS or parts[part] < HOLDS * total:
+        if not part or part[0] != "!" and part.split(".")[0] not in REGIONS or parts[part] < HOLDS * total:
             break
         inner = f"{region}/{part}"
         if any(t.startswith(f"{region}/") and not t.startswith(f"{inner}/") for t in titles):
@@ -201,8 +231,10 @@ def surveyor() -> Callable[..., map]:
         for path, text in blocks_of(html.decode("utf-8", "replace") if html else ""):
             texts.setdefault(path, []).append(text)
         hashes = [xxh3_64_intdigest("\n".join(t)) - (1 << 63) for t in texts.values()]
-        own = "\n".join(f"{p} {h}" for p, h in zip(texts, hashes) if not is_furniture(p))
-        return (json.dumps(tree_of(list(texts))), list(texts), hashes, [sum(map(len, t)) for t in texts.values()],
+        chars = [sum(map(len, t)) for t in texts.values()]
+        wraps = wrapping(tuple((p, True, n) for p, n in zip(texts, chars)))
+        own = "\n".join(f"{p} {h}" for p, h in zip(texts, hashes) if not is_furniture(p, wraps))
+        return (json.dumps(tree_of(list(texts))), list(texts), hashes, chars,
                 xxh3_64_intdigest(own) - (1 << 63))
 
     return lambda pages: map(survey, pages)
@@ -234,10 +266,14 @@ def wrappers(pages: DataFrame, html: str, host: str) -> DataFrame:
 
 def main_text(html: bytes | None, slots: list[dict] | None) -> str:
     """The blocks of a page in its host's article region; of the page's own region if it lacks the host's."""
-    blocks = [b for b in blocks_of(html.decode("utf-8", "replace") if html else "") if not is_furniture(b[0])]
-    inside = lambda region: [(p, t) for p, t in blocks if p == region or p.startswith(f"{region}/")]
-    found = inside(article_region(tuple((s["path"], s["varies"], s["chars"]) for s in slots))) if slots else []
-    return "\n".join(t for _, t in found or inside(article_region(tuple((p, True, len(t)) for p, t in blocks))))
+    blocks = blocks_of(html.decode("utf-8", "replace") if html else "")
+
+    def inside(known: tuple[tuple[str, bool, int], ...]) -> list[str]:
+        region, wraps = article_region(known), wrapping(known)
+        return [t for p, t in blocks if (p == region or p.startswith(f"{region}/")) and not is_furniture(p, wraps)]
+
+    found = inside(tuple((s["path"], s["varies"], s["chars"]) for s in slots)) if slots else []
+    return "\n".join(found or inside(tuple((p, True, len(t)) for p, t in blocks)))
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", into: str = "text") -> DataFrame:
