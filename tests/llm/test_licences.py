@@ -46,6 +46,14 @@ def test_tags_and_notices(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_only_licences_become_labels(spark):
+    rows = [(1, "License-Expression: see the file COPYING"), (2, "SPDX-License-Identifier: NOASSERTION"), (3, "SPDX-License-Identifier: <SPDX-ID>"),
+            (4, "SPDX-License-Identifier: MIT OR whatever"), (5, "SPDX-License-Identifier: LicenseRef-Acme-2 AND CC-BY-SA-4.0"),
+            (6, "SPDX-License-Identifier: BSD-3-Clause-Clear OR 0BSD OR CC0-1.0 OR MIT-0")]
+    got = {r.doc_id: r.labels for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "", 2: "", 3: "", 4: "", 5: "cc-by,cc-by-sa,licenseref-acme", 6: "0bsd,bsd,cc0,mit-0"}
+
+
 def test_expressions():
     assert postfix("A or B and C") == ["A", "B", "C", "AND", "OR"]
     assert postfix("(A OR B) AND C WITH D") == ["A", "B", "OR", "C", "D", "WITH", "AND"]
@@ -53,3 +61,7 @@ def test_expressions():
     assert [postfix(x) for x in ("", "(", "A OR", "(A", "OR A", "()")] == [None] * 6
     assert licences(postfix("GPL-2.0+ WITH E OR CC-BY-4.0")) == {"gpl", "cc-by"}
     assert satisfied(postfix("A OR B AND C"), {"b", "c"}) and not satisfied(postfix("(A OR B) AND C"), {"a", "b"})
+
+
+def test_empty_table(spark):
+    assert scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0

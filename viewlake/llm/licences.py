@@ -30,17 +30,33 @@ NOTICES = {
     "isc license": "isc",
     "boost software license": "bsl",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "licensed under the apache license": "apache",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "gnu free documentation license": "gfdl",
+    "common development and distribution license": "cddl",
+    "european union public licence": "eupl",
+    "creative commons zero": "cc0",
+    "the artistic license": "artistic",
+    "microsoft public license": "ms-pl",
+    "sil open font license": "ofl",
+    "permission is granted to anyone to use this software for any purpose": "zlib",
 }
+#: Licence families and exceptions that an identifier tag can name; ``LicenseRef-`` and what follows names a licence of one's own.
+FAMILIES = frozenset("""0bsd afl agpl apache apsl artistic beerware blueoak bsd bsl busl bzip2 cc-by cc-by-nc cc-by-nc-nd
+cc-by-nc-sa cc-by-nd cc-by-sa cc-pddc cc0 cddl cecill cpal cpl curl ecl efl elastic epl eupl fsfap ftl gfdl gpl hpnd ibm-pibs
+icu ijg intel ipl isc jasper json lgpl libpng libtiff lppl mit mit-0 mpl ms-pl ms-rl mulanpsl naist ncsa netcdf nosl npl
+odbl odc-by ofl openssl osl pddl php postgresql psf python qpl ruby sgi-b sissl sspl tcl unicode unicode-dfs unlicense upl vim w3c
+watcom wtfpl x11 zlib zpl""".split())
 #: Tags that an expression follows on the same line, as their words.
 TAGS = ("spdx license identifier", "license expression")
 _TAG = re.compile(rb"(?:spdx-license-identifier|license-expression)[ \t]*[:=][ \t]*([^\r\n]*)", re.I)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
-_VERSION = re.compile(r"-(?:v?\d.*|only|or-later|clause.*)$")
+_VERSION = re.compile(r"-(?:v?\d+\..*|\d+-clause.*|v?\d{2,}|v\d+|[1-9]|only|or-later)$")
 #: How far one kind of evidence speaks for a licence.
 WEIGHTS = {"name": 0.6, "notice": 0.8, "tag": 0.95}
 _BINDS = {"OR": 1, "AND": 2, "WITH": 3}
 #: Licences that let text and code be reused with attribution at most.
-PERMISSIVE = frozenset({"mit", "bsd", "apache", "isc", "bsl", "cc-by", "cc0", "unlicense", "0bsd", "zlib"})
+PERMISSIVE = frozenset({"mit", "mit-0", "bsd", "apache", "isc", "bsl", "cc-by", "cc0", "unlicense", "0bsd", "zlib"})
 
 
 def family(licence: str) -> str:
@@ -51,6 +67,11 @@ def family(licence: str) -> str:
     return name
 
 
+def is_known(licence: str) -> bool:
+    """Whether an identifier names a licence, rather than being a placeholder or the start of a sentence."""
+    return licence.lower().startswith("licenseref-") or family(licence) in FAMILIES
+
+
 def postfix(expression: str) -> list[str] | None:
     """A licence expression in postfix order, WITH binding before AND before OR; None if it is malformed.
 
@@ -138,7 +159,8 @@ def scanner(allowed: Collection[str]) -> Callable[[bytes | None], tuple]:
                 starts.append((word, label))
         allow = None
         for written in _TAG.findall(text) if tagged else ():
-            if order := postfix(written.decode("utf-8", "replace")):
+            order = postfix(written.decode("utf-8", "replace"))
+            if order and all(map(is_known, licences(order))):
                 expressions.append(" ".join(order))
                 evidence |= {("tag", x) for x in licences(order)}
                 allow = satisfied(order, allowed) and allow is not False
@@ -160,7 +182,8 @@ def scan_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     n_words; n_base, first_word, last_word and base_labels: the places of licence names (word numbers from 0, null
     if there are none) and their labels; labels: those of names, notices and tags; score: 0 without evidence, near
     1 with several kinds; expressions: the tags' expressions in postfix order; allowed: whether ``allowed`` meets
-    them all, null without a tag. Null and empty texts have no words. Malformed expressions give no label.
+    them all, null without a tag. Null and empty texts have no words. Malformed expressions, and those that name anything but
+    known licences, give no label.
     """
     schema = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
               "score double, expressions array<string>, allowed boolean")
