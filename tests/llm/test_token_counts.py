@@ -1,4 +1,5 @@
 import os
+import random
 
 from viewlake.llm.token_counts import TokenTrie, count_tokens, piece_scores
 
@@ -25,3 +26,20 @@ def test_shared_beginnings_and_unknown_characters():
     trie = TokenTrie({"a": -1.0, "b": -1.0, "ab": -1.5, "abb": -4.0})
     assert [trie.count(w) for w in ("ab", "abb", "abab", "aé", "", "é漢")] == [1, 2, 2, 3, 0, 5]
     assert trie.nodes == 9  # the root, a, ab, abb, aba, abab, aé, é, é漢
+
+
+def test_long_words_are_counted_without_the_trie():
+    rng = random.Random(4)
+    scores = {"".join(rng.choices("abc", k=rng.randint(1, 6))): -rng.random() * 9 for _ in range(80)}
+    whole = TokenTrie(scores, shared=10**9)
+    for shared in (1, 5, 64):
+        trie = TokenTrie(scores, shared)
+        for _ in range(60):
+            word = "".join(rng.choices("abcd", k=rng.choice([shared - 1, shared, shared + 1, 40, 300])))
+            assert trie.count(word) == whole.count(word)
+        assert trie.nodes <= 1 + 60 * shared
+
+
+def test_empty_table(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert count_tokens(spark.createDataFrame([], SCHEMA), model).count() == 0

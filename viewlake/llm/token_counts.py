@@ -17,6 +17,8 @@ from .texts import annotate
 
 #: Trie nodes and word counts that a task holds before it starts anew; results do not depend on it.
 MOST_NODES, MOST_WORDS = 400_000, 400_000
+#: Characters of a word that go into the trie; the rest of a longer one is counted without it.
+SHARED_CHARS = 64
 #: Stands before each word in the vocabulary's pieces.
 WORD_START = "▁"
 
@@ -44,8 +46,8 @@ class Node:
 class TokenTrie:
     """Token counts of words. A character without a piece counts as its UTF-8 bytes and scores below any piece."""
 
-    def __init__(self, scores: dict[str, float]):
-        self.scores = scores
+    def __init__(self, scores: dict[str, float], shared: int = SHARED_CHARS):
+        self.scores, self.shared = scores, shared
         self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10
         self.clear()
@@ -55,7 +57,7 @@ class TokenTrie:
 
     def count(self, word: str) -> int:
         node, path = self.root, [self.root]
-        for end, char in enumerate(word, 1):
+        for end, char in enumerate(word[:self.shared], 1):
             child = node.next.get(char)
             if child is None:
                 child = node.next[char] = self.grown(word, end, path)
@@ -64,16 +66,29 @@ class TokenTrie:
             node = child
         if self.nodes > MOST_NODES:
             self.clear()
-        return node.tokens
-
-    def grown(self, word: str, end: int, path: list[Node]) -> Node:
-        """The node of ``word[:end]``: the best last piece, the fewest tokens among equal scores."""
-        before = path[end - 1]
+        return node.tokens if len(word) <= self.shared else self.count_rest(word, path)
+
+    def count_rest(self, word: str, path: list[Node]) -> int:
+        """The tokens of a long word; of its nodes, only those that a piece can reach back to are held."""
+        base = 0
+        for end in range(len(path), len(word) + 1):
+            path.append(self.grown(word, end, path, base))
+            if len(path) > 2 * self.longest + 1:
+                base += len(path) - self.longest
+                path = path[-self.longest:]
+        return path[-1].tokens
+
+    def grown(self, word: str, end: int, path: list[Node], base: int = 0) -> Node:
+        """The node of ``word[:end]``: the best last piece, the fewest tokens among equal scores.
+
+        ``path`` has the nodes from ``word[:base]`` on.
+        """
+        before = path[end - 1 - base]
         best, tokens = before.score + self.unknown, before.tokens + len(word[end - 1].encode("utf-8", "replace"))
         for start in range(max(0, end - self.longest), end):
             score = self.scores.get(word[start:end])
             if score is not None:
-                before = path[start]
+                before = path[start - base]
                 score += before.score
                 if score > best or score == best and before.tokens + 1 < tokens:
                     best, tokens = score, before.tokens + 1
@@ -108,7 +123,9 @@ def counter(model_file: str) -> Callable[[bytes | None], tuple]:
 def count_tokens(docs: DataFrame, model_file: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """n_words (between ASCII white space) and n_tokens of every row's whole text.
 
-    Each word is cut into the pieces with the highest total score. Null and empty texts have neither words nor
+    Each word is cut into the pieces with the highest total score. Vocabulary files with merge ranks have no scores, so
+    these follow from the order of the pieces: counts of single texts differ from that tokenizer's own by a little,
+    totals hardly. Null and empty texts have neither words nor
     tokens. ``model_file`` must be readable on every executor.
     """
     narrow = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
