@@ -22,7 +22,7 @@ from .texts import annotate, stored, words
 
 TOP = 20
 #: Items searched in one pass over the documents: more items take more passes.
-ITEMS_PER_PASS = 1000
+ITEMS_PER_PASS = 500
 #: Documents that a task indexes at a time, and postings per block.
 CHUNK_DOCUMENTS, BLOCK_POSTINGS = 1024, 16
 #: Stands for a missing document id, which sorts first.
@@ -46,10 +46,13 @@ def weights(n_documents: int, holding: np.ndarray) -> np.ndarray:
 
 
 class Chunk:
-    """Some documents with the impact of every term in each, and blocked posting lists built where a search needs them."""
+    """Some documents with the impact of every term in each, and blocked posting lists built where a search needs them.
 
-    def __init__(self, ids: np.ndarray, impacts: np.ndarray, block: int):
-        self.ids, self.impacts, self.block = ids, impacts, block
+    ``beside`` has the terms that items use together with each term: a list's blocks are told apart and bounded by those.
+    """
+
+    def __init__(self, ids: np.ndarray, impacts: np.ndarray, beside: list[np.ndarray], block: int):
+        self.ids, self.impacts, self.beside, self.block = ids, impacts, beside, block
         self.ceiling = impacts.max(axis=0, initial=0)
         self.lists: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
@@ -57,24 +60,22 @@ class Chunk:
         """A term's documents in order of their blocks, where each block ends, and each block's largest impacts."""
         if term not in self.lists:
             docs = np.flatnonzero(self.impacts[:, term])
-            centres = docs[::self.block]
-            if len(centres) > 1:
-                vectors = self.impacts[docs].astype(np.float32)
-                near = vectors @ (self.impacts[centres].astype(np.float32)).T
-                near /= np.linalg.norm(self.impacts[centres].astype(np.float32), axis=1)
-                closest = near.argmax(axis=1)
+            vectors = self.impacts[np.ix_(docs, self.beside[term])]
+            starts = np.zeros(min(len(docs), 1), int)
+            if len(docs) > self.block:
+                unit = vectors.astype(np.float32)
+                centres = unit[::self.block]
+                closest = (unit @ (centres / np.linalg.norm(centres, axis=1, keepdims=True)).T).argmax(axis=1)
                 order = np.argsort(closest, kind="stable")
-                docs, closest = docs[order], closest[order]
+                docs, vectors, closest = docs[order], vectors[order], closest[order]
                 starts = np.flatnonzero(np.append(True, closest[1:] != closest[:-1]))
-            else:
-                starts = np.zeros(len(centres), int)
-            largest = np.maximum.reduceat(self.impacts[docs], starts) if len(docs) else self.impacts[:0]
+            largest = np.maximum.reduceat(vectors, starts) if len(docs) else vectors
             self.lists[term] = docs, np.append(starts[1:], len(docs)), largest
         return self.lists[term]
 
 
 class Search:
-    """One item's terms with their counts, and the best documents found so far."""
+    """One item's terms, in order, with their counts, and the best documents found so far."""
 
     def __init__(self, terms: np.ndarray, times: np.ndarray, top: int):
         self.terms, self.times, self.top = terms, times, top
@@ -101,8 +102,9 @@ class Search:
         for at, bound in zip(order, left):
             if bound < self.floor:
                 return
-            docs, ends, largest = chunk.postings(int(self.terms[at]))
-            bounds = largest[:, self.terms] @ self.times
+            term = int(self.terms[at])
+            docs, ends, largest = chunk.postings(term)
+            bounds = largest[:, np.searchsorted(chunk.beside[term], self.terms)] @ self.times
             for k in np.argsort(-bounds, kind="stable"):
                 if bounds[k] < self.floor:
                     break
@@ -113,8 +115,8 @@ class Search:
                     self.add(chunk, own)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], weight: np.ndarray, n_documents: int, n_words: int, size: int,
-           block: int) -> Iterator[Chunk]:
+def chunks(batches: Iterable[pa.RecordBatch], weight: np.ndarray, beside: list[np.ndarray], n_documents: int,
+           n_words: int, size: int, block: int) -> Iterator[Chunk]:
     """Indexed documents (doc_id, n, terms, times) as chunks of at most ``size`` rows with their impacts."""
     for whole in batches:
         for k in range(0, whole.num_rows, size):
@@ -125,7 +127,7 @@ def chunks(batches: Iterable[pa.RecordBatch], weight: np.ndarray, n_documents: i
             m = 100 - 25 + (25 * n * n_documents) // n_words
             impacts = np.zeros((len(n), len(weight)), np.int64)
             impacts[row, term] = weight[term] * ((1_000_000_000 * tf) // (1000 * tf + 12 * m[row]))
-            yield Chunk(ids.fill_null(NO_ID).to_numpy(), impacts, block)
+            yield Chunk(ids.fill_null(NO_ID).to_numpy(), impacts, beside, block)
 
 
 def search_items(docs: DataFrame, items: list[str | None], text: str, doc_id: str, top: int, chunk: int,
@@ -144,14 +146,18 @@ def search_items(docs: DataFrame, items: list[str | None], text: str, doc_id: st
     for term, n in index.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         holding[term] = n
     weight = weights(n_documents, holding)
-    queries = [(k, np.array([vocabulary[t] for t in times], np.int64), np.array(list(times.values()), np.int64))
+    queries = [(k, np.array([vocabulary[t] for t in sorted(times)]), np.array([times[t] for t in sorted(times)]))
                for k, times in enumerate(asked) if times]
-    plan = spark.sparkContext.broadcast((weight, queries))
+    together: list[set[int]] = [set() for _ in vocabulary]
+    for _, terms, _ in queries:
+        for term in terms:
+            together[term].update(terms.tolist())
+    plan = spark.sparkContext.broadcast((weight, queries, [np.array(sorted(t)) for t in together]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight, queries = plan.value
+        weight, queries, beside = plan.value
         searches = [(k, Search(terms, times, top)) for k, terms, times in queries]
-        for part in chunks(batches, weight, n_documents, n_words, chunk, block):
+        for part in chunks(batches, weight, beside, n_documents, n_words, chunk, block):
             for _, search in searches:
                 search.run(part)
         for k, search in searches:
