@@ -26,7 +26,7 @@ from .texts import small_enough, stored, stream
 
 START, END, SPOKEN = "<|im_start|>", "<|im_end|>", "assistant"
 #: Conversations of a tree that one task writes; larger trees are written in several parts.
-TREE_PART = 2000
+TREE_PART = 250
 #: Conversations in shared trees up to this number are sent to every executor (16 bytes each); more are joined by a shuffle.
 BROADCAST_CONVERSATIONS = 1_000_000
 _OPENING, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
