@@ -219,7 +219,7 @@ def run_ttl_rollup(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "ttl_rollup")
     sinks.write_raw_table(_raw(spark, root), wh.raw)
     retention.expire_raw_table(spark, wh.raw, f"{wh.root}/page_views_raw_retained", wh.rollups, NOW)
-    return spark.read.schema(DAILY_SCHEMA).parquet(wh.rollups)
+    return spark.read.schema(DAILY_SCHEMA).parquet(wh.rollups).select(*DAILY_SCHEMA.names)
 
 
 def run_daily_page_report(spark: SparkSession, root: str) -> DataFrame:

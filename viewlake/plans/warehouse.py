@@ -113,9 +113,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path`` with its fixed schema; empty when nothing has been written there yet."""
+    """The columns in ``schema`` of the Parquet table at ``path``; empty when nothing has been written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
