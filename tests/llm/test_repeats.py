@@ -23,8 +23,8 @@ def by_force(texts, length):
     return sorted(out)
 
 
-@pytest.mark.parametrize("length,gram", [(400, 100), (60, 9), (12, 5)])
-def test_matches_a_plain_search(spark, length, gram):
+@pytest.mark.parametrize("length,gram,kinds", [(400, 100, 1000), (60, 9, 1000), (12, 5, 1000), (60, 9, 2), (13, 5, 1)])
+def test_matches_a_plain_search(spark, length, gram, kinds):
     rng = random.Random(length)
     rows = [r for r in documents(n=40) if not r[1] or len(r[1]) < 5000]
     for k in range(40):  # edited copies and pasted passages
@@ -34,7 +34,7 @@ def test_matches_a_plain_search(spark, length, gram):
         other = rows[rng.randrange(20)][1]
         rows.append((500 + k, text + other[rng.randrange(len(other)):], None, None, None, None))
     rows += [(800, "a" * 900, *[None] * 4), (801, "ab" * 300 + "漢" * 200, *[None] * 4)]
-    got = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length=length, gram=gram).collect()
+    got = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length=length, gram=gram, group_kinds=kinds).collect()
     assert sorted((bytes(r.cut.kept), r.cut.n_bytes, r.cut.n_removed, r.cut.n_spans) for r in got) == by_force([r[1] for r in rows], length)
 
 

@@ -4,6 +4,9 @@ Each such string has an anchor, the byte run in it with the smallest hash, so eq
 places. Spark gathers the texts around equal anchors. If a whole surrounding repeats, so does all in it. The others are
 put in suffix order by induction: sorted from the anchor on, with the common prefix of neighbours, then taken one byte
 to the left at a time, where the order follows from that byte and the order before, and common prefixes from minima.
+
+An anchor with very many different surroundings is split first. Strings that start at similar distances before it share
+more bytes than the anchor, so each half of the distances is grouped anew by those bytes, until no group is large.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .texts import annotate, free_name, small_enough, stored
+from .texts import annotate, free_name, small_enough, stored, whole_groups
 
 LENGTH, GRAM = 400, 100
 #: Long texts are hashed in parts of so many bytes; a place in a part fits in as many bits as PLACE_BITS.
 PART_BYTES, PLACE_BITS = 1 << 20, 21
-#: Texts with passages to look at that are sent to every executor; more are joined by a shuffle.
-BROADCAST_TEXTS = 100_000
+#: Places in texts (under 64 bytes each) and pairs of hashes that are sent to every executor; more are joined by a shuffle.
+BROADCAST_PLACES, BROADCAST_HASHES = 1_000_000, 2_000_000
+#: Different surroundings of an anchor that one task may sort; an anchor with more is split.
+GROUP_KINDS = 1000
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
 
@@ -125,28 +130,64 @@ def repeated_starts(texts: np.ndarray, before: np.ndarray, n: np.ndarray, length
     return found
 
 
-def partly_repeated(around: DataFrame, length: int) -> DataFrame:
+def narrowed(pieces: DataFrame, length: int) -> DataFrame:
+    """Each surrounding cut to the strings of the lower and of the upper half of its range (``low`` to ``high``) of
+    distances to the anchor. ``core`` is a hash of what all strings of a half share, ``whole`` one of all they cover."""
+    halves = "array(struct(low, (low + high) div 2 AS high), struct((low + high) div 2 + 1 AS low, high))"
+    return (pieces.selectExpr("t1", "t2", "start", "n", "before", "times", "content", f"explode({halves}) AS half")
+            .selectExpr("*", "least(before, half.high) AS last", "greatest(before - n + 1, half.low) AS first")
+            .where("last >= first")
+            .selectExpr("t1", "t2", "start + before - last AS start", "last - first + 1 AS n", "last AS before", "times", "half.low",
+                        "half.high", f"substring(content, int(before - last + 1), int(last - first + {length})) AS content")
+            .selectExpr("*", f"xxhash64(low, substring(content, int(before - low + 1), int(low + {length} - high))) AS core",
+                        "xxhash64(before, content) AS whole"))
+
+
+def split_groups(pieces: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """``pieces`` in groups of at most ``most`` per ``core``, and the runs (t1, t2, start, n) found repeated on the way.
+
+    A half whose text repeats as a whole is one such run and goes on as one piece; one that shares its core with no
+    other is dropped. Ranges halve each time, so the number of rounds is the logarithm of ``length``.
+    """
+    columns = ["t1", "t2", "start", "n", "before", "times", "low", "high", "content"]
+    small, hot, runs = pieces.where(F.col("kinds") <= most), pieces.where(F.col("kinds") > most), None
+    while not hot.isEmpty():
+        halves = stored(narrowed(hot, length), "anchor-halves")
+        classes = halves.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.sum("times").alias("all"), F.min(F.struct(*columns)).alias("x"))
+        classes = stored(classes.select("core", "whole", "copies", "x.*", "all").drop("times").withColumnRenamed("all", "times"), "anchor-classes")
+        again = small_enough(classes.where("copies > 1").select("core", "whole"), BROADCAST_HASHES)
+        found = halves.where("times = 1").join(again, ["core", "whole"], "left_semi").select("t1", "t2", "start", "n")
+        runs = found if runs is None else runs.union(found)
+        sized = classes.join(classes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"), "core")
+        small = small.unionByName(sized.where(F.col("kinds") <= most).select(*small.columns))
+        hot = sized.where((F.col("kinds") > most) & (F.col("low") < F.col("high")))
+    return small, pieces.select("t1", "t2", "start", "n").limit(0) if runs is None else runs
+
+
+def partly_repeated(pieces: DataFrame, length: int) -> DataFrame:
     """(t1, t2, start, n): runs of repeated strings in the surroundings that stand only once as a whole.
 
-    ``around`` has the text of each different surrounding; those with equal anchors meet in one task.
+    ``pieces`` has the text of each different surrounding; those with equal cores meet in one task, group by group.
     """
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        before, n, start, times, t1, t2 = (table[c].to_numpy() for c in ("before", "n", "start", "times", "t1", "t2"))
-        texts = np.full((len(before), 2 * length), 255, np.uint8)
-        for row, own, content in zip(texts, before.tolist(), table["content"].to_pylist()):
-            row[length - own:length - own + len(content)] = np.frombuffer(content, np.uint8)
-        found = np.pad(repeated_starts(texts, before, n, length) & (times == 1)[:, None], ((0, 0), (1, 1)))
-        change = np.flatnonzero(found[:, 1:].ravel() != found[:, :-1].ravel())
-        row, back = np.divmod(change, found.shape[1] - 1)
-        row, last, first = row[::2], back[::2], back[1::2] - 1  # distances to the anchor fall as starts grow
-        columns = [t1[row], t2[row], start[row] + before[row] - first, first - last + 1]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["t1", "t2", "start", "n"])
-
-    return around.repartition("gram").mapInArrow(sort, "t1 long, t2 long, start long, n long")
+        for table in whole_groups(batches, "core"):
+            before, n, start, times, t1, t2 = (table[c].to_numpy() for c in ("before", "n", "start", "times", "t1", "t2"))
+            texts = np.full((len(before), 2 * length), 255, np.uint8)
+            for row, own, content in zip(texts, before.tolist(), table["content"].to_pylist()):
+                row[length - own:length - own + len(content)] = np.frombuffer(content, np.uint8)
+            found = np.pad(repeated_starts(texts, before, n, length) & (times == 1)[:, None], ((0, 0), (1, 1)))
+            change = np.flatnonzero(found[:, 1:].ravel() != found[:, :-1].ravel())
+            row, back = np.divmod(change, found.shape[1] - 1)
+            row, last, first = row[::2], back[::2], back[1::2] - 1  # distances to the anchor fall as starts grow
+            columns = [t1[row], t2[row], start[row] + before[row] - first, first - last + 1]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["t1", "t2", "start", "n"])
+
+    return pieces.repartition("core").sortWithinPartitions("core").mapInArrow(sort, "t1 long, t2 long, start long, n long")
+
+
+def few_places(df: DataFrame, places: str) -> DataFrame:
+    """``df`` marked for broadcast if its arrays ``places`` are small in all, else unmarked, so that the join shuffles."""
+    return F.broadcast(df) if (df.agg(F.sum(F.size(places))).first()[0] or 0) <= BROADCAST_PLACES else df
 
 
 def cutter(length: int) -> Callable[..., Iterator[tuple]]:
@@ -167,7 +208,8 @@ def cutter(length: int) -> Callable[..., Iterator[tuple]]:
     return cut
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", into: str = "cut", length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", into: str = "cut", length: int = LENGTH, gram: int = GRAM,
+                   group_kinds: int = GROUP_KINDS) -> DataFrame:
     """``docs`` with a struct ``into``: kept (bytes), n_bytes, n_removed, n_spans (maximal removed runs).
 
     A byte goes if a string of ``length`` bytes over it also starts anywhere else, in the same text or another, as the
@@ -175,27 +217,28 @@ def remove_repeats(docs: DataFrame, text: str = "text", into: str = "cut", lengt
     rows repeat each other's text, so all of it goes from ``length`` bytes on.
     """
     texts = docs.select(F.col(text).alias("text"))
-    anchors = anchor_rows(texts, length, gram)
-    around = (anchors.groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct("t1", "t2", "start", "n", "before")).alias("x"))
-              .withColumn("kinds", F.count("*").over(Window.partitionBy("gram")))
-              .where("times > 1 or kinds > 1").select("gram", "whole", "times", "kinds", "x.*"))
-    around = stored(around, "repeated-anchors")
-    whole = small_enough(around.where("times > 1").select("gram", "whole"), 20 * BROADCAST_TEXTS)
+    anchors = stored(anchor_rows(texts, length, gram), "anchors")
+    classes = anchors.groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct("t1", "t2", "start", "n", "before")).alias("x"))
+    kinds = anchors.select("gram", "whole").distinct().groupBy("gram").agg(F.count("*").alias("kinds"))
+    around = stored(classes.join(kinds, "gram").where("times > 1 or kinds > 1").select("gram", "whole", "times", "kinds", "x.*"), "repeated-anchors")
+    whole = small_enough(around.where("times > 1").select("gram", "whole"), BROADCAST_HASHES)
     runs = anchors.join(whole, ["gram", "whole"], "left_semi").select("t1", "t2", "start", "n").distinct()
 
     sought = (around.where("kinds > 1").groupBy("t1", "t2")
-              .agg(F.collect_list(F.struct("gram", "start", "n", "before", "times")).alias("places")))
-    sought = small_enough(stored(sought, "sought-texts"), BROADCAST_TEXTS)
+              .agg(F.collect_list(F.struct(F.col("gram").alias("core"), "start", "n", "before", "times", "kinds")).alias("places")))
+    sought = few_places(stored(sought, "sought-texts"), "places")
     hashed = lambda df, name: annotate(df, [name], "t1 long, t2 long", lambda: lambda texts: (text_hash(t or b"") for t in texts), free_name(df, "hash"))
     once = hashed(texts, "text").select("text", "hash.*").join(sought, ["t1", "t2"]).dropDuplicates(["t1", "t2"])
     place = F.explode("places").alias("x")
     content = F.substring(F.col("text").cast("binary"), F.col("x.start").cast("int") + 1, (F.col("x.n") + length - 1).cast("int"))
     pieces = once.select("t1", "t2", "text", place).select("t1", "t2", "x.*", content.alias("content"))
-    runs = runs.unionByName(partly_repeated(pieces, length))
+    pieces = stored(pieces.withColumns({"low": F.lit(0).cast("long"), "high": F.lit(length - gram).cast("long")}), "surroundings")
+    small, found = split_groups(pieces, length, group_kinds)
+    runs = runs.unionByName(found).unionByName(partly_repeated(small, length))
 
     name = free_name(docs, "hash")
     runs = runs.groupBy("t1", "t2").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    runs = small_enough(stored(runs, "repeated-runs"), BROADCAST_TEXTS)
+    runs = few_places(stored(runs, "repeated-runs"), "runs")
     own, listed = hashed(docs, text), free_name(docs, "runs")
     runs = runs.select(F.struct("t1", "t2").alias(f"{name}_of"), F.col("runs").alias(listed))
     joined = own.join(runs, F.col(name) == F.col(f"{name}_of"), "left")

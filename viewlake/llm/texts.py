@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,24 @@ def stream(df: DataFrame, schema: StructType, run: Callable[[Iterator[tuple]], I
     return df.mapInArrow(of, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int = 10_000) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` (integers) in tables of about ``least`` rows or one group; no group is cut in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        done = np.append(0, np.flatnonzero(keys != keys[-1]) + 1)[-1]
+        new_group = bool(held) and held[-1].column(key)[-1].as_py() != keys[0]
+        if (done or new_group) and sum(b.num_rows for b in held) + done >= least:
+            yield pa.Table.from_batches([*held, batch.slice(0, done)])
+            held = []
+            batch = batch.slice(done)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def plain(column: pa.Array) -> list:
     """An Arrow column as Python values; strings as UTF-8 bytes."""
     if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
