@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .texts import LOWER, annotate, free_name, small_enough, stored
+from .texts import LOWER, annotate, free_name, small_enough, stored, whole_groups
 
 SHINGLE, DISTANCE, SEED = 3, 3, 42
 BITS = 64
 #: Numbers of bit groups to choose from, and pairs that compare in the time that one more probe row takes.
 GROUPS, PAIRS_PER_ROW = (2, 3, 4), 50
-#: Buckets up to this size compare all their members; larger ones are searched outwards from each member.
+#: Buckets up to this size compare all their members; larger ones are split once more by blocks of bits, and what is
+#: still larger is searched outwards from each member.
 SMALL_BUCKET = 32
 #: Ids of dropped documents sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -121,8 +122,12 @@ def allot(both: np.ndarray, n: int, distance: int) -> list[BitGroup]:
     return [g for g in best[1] if g.threshold >= 0]
 
 
-def links_in_buckets(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links within ``distance`` bits that connect what is connected in each bucket of equal keys."""
+def links_in_buckets(keys: np.ndarray, prints: np.ndarray, distance: int, split: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Links within ``distance`` bits that connect what is connected in each bucket of equal keys.
+
+    Values that differ in ``distance`` bits are equal in one of ``distance`` + 1 blocks of bits, so a large bucket is
+    searched as smaller ones, one set for each block.
+    """
     order = np.lexsort((prints, keys))
     keys, prints = keys[order], prints[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.array([], int)
@@ -136,6 +141,12 @@ def links_in_buckets(keys: np.ndarray, prints: np.ndarray, distance: int) -> tup
         b.append(few[:-step][near])
     for start, size in zip(starts[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
         left = np.unique(prints[start:start + size])
+        if split:
+            for block in np.array_split(np.arange(BITS), distance + 1):
+                links = links_in_buckets(left & np.uint64(sum(1 << int(b) for b in block)), left, distance, False)
+                a.append(links[0])
+                b.append(links[1])
+            continue
         reached = []
         while len(left) or reached:
             if not reached:
@@ -157,21 +168,18 @@ def link(prints: DataFrame, distance: int) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy().view(np.uint64)
-            for k, group in enumerate(groups):
+            for group in groups:
                 own = values & np.uint64(sum(1 << b for b in group.bits))
                 for flipped in group.masks():
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), k, np.int32)), pa.array((own ^ flipped).view(np.int64)),
-                                                      batch.column(0)], names=["part", "key", "print"])
+                    yield pa.RecordBatch.from_arrays([pa.array((own ^ flipped).view(np.int64)), batch.column(0)], names=["key", "print"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
-        if rows:
-            part, key, values = (np.concatenate(c) for c in zip(*rows))
-            for k in range(len(groups)):
-                a, b = links_in_buckets(key[part == k], values[part == k].view(np.uint64), distance)
-                yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
-
-    buckets = prints.select("print").mapInArrow(probe, "part int, key long, print long").repartition("part", "key")
+        for table in whole_groups(batches, "key"):
+            a, b = links_in_buckets(table["key"].to_numpy(), table["print"].to_numpy().view(np.uint64), distance)
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
+
+    # Groups have no bit in common, so only keys without any bit meet across groups, which does no harm.
+    buckets = prints.select("print").mapInArrow(probe, "key long, print long").repartition("key").sortWithinPartitions("key")
     return buckets.mapInArrow(verify, "a long, b long")
 
 
