@@ -2,12 +2,14 @@
 
 Lines found in several documents are gathered by hash and split into shards. Each shard maps its line hashes to
 0..n-1 without collisions, which indexes arrays of fingerprints, document counts and last documents. Documents then
-look their lines up in those arrays: one pass over the text, no line leaves its document.
+look their lines up in those arrays, and no line leaves its document. Where the arrays are too large to hold at once,
+each pass over the documents only notes which lines go, and the texts are cut once at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -114,13 +116,12 @@ def build_shards(lines: DataFrame, n_shards: int) -> DataFrame:
             .applyInPandas(build, "shard long, levels array<binary>, prints binary, documents binary, last binary"))
 
 
-def dropper(shards: list[dict], n_shards: int, min_chars: int, min_documents: int) -> Callable[..., Iterator[tuple]]:
-    """The function that removes repeated lines from some texts, by the shards at hand."""
+def finder(shards: list[dict], n_shards: int, min_chars: int, min_documents: int) -> Callable[..., Iterator[list[int]]]:
+    """The function that finds the places of the repeated lines in some texts, by the shards at hand."""
     ready = [(r["shard"], Shard(r["levels"]), *(np.frombuffer(r[c], np.int64) for c in ("prints", "documents", "last")))
              for r in shards]
 
-    def drop(texts: list[bytes | None], docs: list[int | None], lines_before: list[int | None],
-             dropped_before: list[int]) -> Iterator[tuple]:
+    def find(texts: list[bytes | None], docs: list[int | None]) -> Iterator[list[int]]:
         keys = [line_keys(t, min_chars) for t in texts]
         pairs = hashes([k for doc in keys for k in doc if k is not None])
         prints = pairs[:, 1].copy().view(np.int64)
@@ -133,18 +134,24 @@ def dropper(shards: list[dict], n_shards: int, min_chars: int, min_documents: in
             repeated[mine[hit]] = True
             last[mine[hit]] = last_doc[at[hit]]
         probes = zip(repeated.tolist(), last.tolist())
-        for text, doc, own, n_lines, n_dropped in zip(texts, docs, keys, lines_before, dropped_before):
-            kept = []
-            for line, key in zip((text or b"").split(b"\n"), own):
-                if key is not None:
-                    gone, holder = next(probes)
-                    if gone and holder != doc:
-                        continue
-                kept.append(line)
-            dropped = len(own) - len(kept) + n_dropped
-            yield b"\n".join(kept).decode("utf-8", "replace"), len(own) if n_lines is None else n_lines, dropped
+        for doc, own in zip(docs, keys):
+            found = [(k, *next(probes)) for k, key in enumerate(own) if key is not None]
+            yield [k for k, gone, holder in found if gone and holder != doc]
 
-    return drop
+    return find
+
+
+def without(text: bytes | None, places: list[int]) -> tuple[str, int, int]:
+    """``text`` without the lines at ``places``, its number of lines before, and how many went."""
+    lines, gone = (text or b"").split(b"\n"), set(places)
+    kept = [line for k, line in enumerate(lines) if k not in gone] if gone else lines
+    return b"\n".join(kept).decode("utf-8", "replace"), len(lines), len(gone)
+
+
+def row_key(text: bytes | None, doc: int | None) -> tuple[int, int]:
+    """128 bits that tell rows apart by text and document id, all that decides which lines go."""
+    first, second = hashes([b"%s %s" % (str(doc).encode(), text or b"")])[0].view(np.int64).tolist()
+    return first, second
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", into: str = "lines",
@@ -162,17 +169,36 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     n_shards = max(1, -(-lines.count() // shard_lines))
     shards = stored(build_shards(lines, n_shards), "line-shards")
     schema = "text string, n_lines long, n_dropped long"
-    so_far = {c: free_name(docs, f"{into}_{c}") for c in ("text", "n_lines", "n_dropped")}
-    out = docs.withColumns({so_far["n_lines"]: F.lit(None).cast("long"), so_far["n_dropped"]: F.lit(0).cast("long")})
-    inputs = [text, doc_id, so_far["n_lines"], so_far["n_dropped"]]
-    for first in range(0, n_shards, shards_per_pass):
-        if first:
-            out = stored(out.withColumns({name: F.col(into)[c] for c, name in so_far.items()}).drop(into), "line-pass")
-            inputs[0] = so_far["text"]
-        held = shards.where(F.col("shard").between(first, first + shards_per_pass - 1)).collect()
-        table = spark.sparkContext.broadcast([r.asDict() for r in held])
-        out = annotate(out, inputs, schema,
-                       lambda table=table: dropper(table.value, n_shards, min_chars, min_documents), into)
+
+    def held(first: int) -> Callable[[], Callable[..., Iterator[list[int]]]]:
+        rows = shards.where(F.col("shard").between(first, first + shards_per_pass - 1)).collect()
+        table = spark.sparkContext.broadcast([r.asDict() for r in rows])
+        return lambda: finder(table.value, n_shards, min_chars, min_documents)
+
+    if n_shards <= shards_per_pass:
+        start = held(0)
+
+        def cut() -> Callable[..., Iterator[tuple]]:
+            find = start()
+            return lambda texts, ids: map(without, texts, find(texts, ids))
+        return annotate(docs, [text, doc_id], schema, cut, into)
+
+    def noted(start: Callable) -> Callable[[], Callable[..., Iterator[tuple]]]:
+        def note() -> Callable[..., Iterator[tuple]]:
+            find = start()
+            return lambda texts, ids: ((*row_key(t, d), places) for t, d, places in zip(texts, ids, find(texts, ids)))
+        return note
+
+    narrow = docs.select(docs[text].alias("text"), docs[doc_id].alias("doc"))
+    passes = [stored(annotate(narrow, ["text", "doc"], "k1 long, k2 long, places array<int>", noted(held(first)))
+                     .select("found.*").where(F.size("places") > 0).distinct(), "dropped-lines")
+              for first in range(0, n_shards, shards_per_pass)]
+    places, key = free_name(docs, "places"), free_name(docs, "row_key")
+    gone = (reduce(DataFrame.union, passes).groupBy(F.struct("k1", "k2").alias(f"{key}_of"))
+            .agg(F.flatten(F.collect_list("places")).alias(places)))
+    keyed = annotate(docs, [text, doc_id], "k1 long, k2 long", lambda: lambda *columns: map(row_key, *columns), key)
+    joined = keyed.join(gone, F.col(key) == F.col(f"{key}_of"), "left")
+    out = annotate(joined, [text, places], schema, lambda: lambda texts, gone: (without(t, g or []) for t, g in zip(texts, gone)), into)
     return out.select(*docs.columns, into)
 
 
