@@ -190,22 +190,27 @@ def few_places(df: DataFrame, places: str) -> DataFrame:
     return F.broadcast(df) if (df.agg(F.sum(F.size(places))).first()[0] or 0) <= BROADCAST_PLACES else df
 
 
-def cutter(length: int) -> Callable[..., Iterator[tuple]]:
-    """The function that removes repeated strings from some texts."""
-    def cut(texts: list[bytes | None], runs: list[list[dict] | None]) -> Iterator[tuple]:
-        for text, own in zip(texts, runs):
-            text, kept, end, n_spans = text or b"", [], 0, 0
-            last = -1
-            for run in sorted((r["start"], r["start"] + r["n"] - 1 + length) for r in own or ()):
-                if run[0] > last:
-                    kept.append(text[end:run[0]])
-                    n_spans += 1
-                end = last = max(last, run[1])
-            kept.append(text[end:])
-            left = b"".join(kept)
-            yield left, len(text), len(text) - len(left), n_spans
-
-    return cut
+def joined_runs(length: int) -> Callable[..., Iterator[tuple]]:
+    """The function that turns the runs of repeated strings in some texts into the stretches of bytes that they cover."""
+    def join(runs: list[list[dict]]) -> Iterator[tuple]:
+        for own in runs:
+            starts, ends = [], []
+            for start, end in sorted((r["start"], r["start"] + r["n"] - 1 + length) for r in own):
+                if not ends or start > ends[-1]:
+                    starts.append(start)
+                    ends.append(end)
+                ends[-1] = max(ends[-1], end)
+            yield starts, ends
+
+    return join
+
+
+def cut(texts: list[bytes | None], gone: list[dict | None]) -> Iterator[tuple]:
+    """Each text without the stretches ``gone``, its length, how many bytes went, and the number of stretches."""
+    for text, own in zip(texts, gone):
+        text, starts, ends = text or b"", own["starts"] if own else [], own["ends"] if own else []
+        left = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+        yield left, len(text), len(text) - len(left), len(starts)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", into: str = "cut", length: int = LENGTH, gram: int = GRAM,
@@ -238,12 +243,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", into: str = "cut", lengt
 
     name = free_name(docs, "hash")
     runs = runs.groupBy("t1", "t2").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    runs = few_places(stored(runs, "repeated-runs"), "runs")
-    own, listed = hashed(docs, text), free_name(docs, "runs")
-    runs = runs.select(F.struct("t1", "t2").alias(f"{name}_of"), F.col("runs").alias(listed))
-    joined = own.join(runs, F.col(name) == F.col(f"{name}_of"), "left")
-    cut = annotate(joined, [text, listed], "kept binary, n_bytes long, n_removed long, n_spans long", lambda: cutter(length), into)
-    return cut.select(*docs.columns, into)
+    gone = annotate(runs, ["runs"], "starts array<long>, ends array<long>", lambda: joined_runs(length), "gone").drop("runs")
+    gone = few_places(stored(gone, "repeated-stretches"), "gone.starts")
+    own, listed = hashed(docs, text), free_name(docs, "gone")
+    gone = gone.select(F.struct("t1", "t2").alias(f"{name}_of"), F.col("gone").alias(listed))
+    joined = own.join(gone, F.col(name) == F.col(f"{name}_of"), "left")
+    out = annotate(joined, [text, listed], "kept binary, n_bytes long, n_removed long, n_spans long", lambda: cut, into)
+    return out.select(*docs.columns, into)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
