@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from viewlake.operators import rollups
 from viewlake.plans.warehouse import Warehouse
 from viewlake.sources.tables import topic_stream
@@ -42,6 +45,36 @@ def test_minutes_and_hours_over_batches_and_a_restart(spark, tmp_path):
         ("01 10:00", "a", 4, 25.0, 2, 25.0), ("20 10:00", "b", 1, 5.0, 1, 0.0)]
 
 
+def test_compaction_keeps_all_values(spark, tmp_path, monkeypatch):
+    folder, wh = str(tmp_path / "landing"), Warehouse(str(tmp_path / "warehouse"))
+    stream = lambda: topic_stream(spark, folder, max_files_per_trigger=1)
+    views = [(0, k, _view("ab"[k % 2], f"u{k % 3}", k + 1, f"2026-03-0{1 + k % 3}T10:{k % 2:02}:10Z")) for k in range(24)]
+    for k in range(0, 16, 2):
+        _land(spark, folder, views[k:k + 2])
+    minutes, hours = _rows(live.stream_minute_agg(spark, stream(), wh)), _rows(live.stream_hour_rollup(spark, stream(), wh))
+    count_files = lambda: live.live_minutes(spark, wh).select(F.input_file_name()).distinct().count()
+    files = count_files()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(live, "publish_version", stop)
+        with pytest.raises(RuntimeError):
+            live.compact_live(spark, wh)
+    assert count_files() == files
+    assert live.compact_live(spark, wh) and not live.compact_live(spark, wh)
+    assert count_files() < files
+    assert _rows(live.stream_minute_agg(spark, stream(), wh)) == minutes
+    assert _rows(live.stream_hour_rollup(spark, stream(), wh)) == hours
+    # The stream goes on, with late messages for merged hours, and is compacted again.
+    for k in (16, 20):
+        _land(spark, folder, views[k:k + 4] + views[:2])
+    minutes = _rows(live.stream_minute_agg(spark, stream(), wh))
+    assert sum(row[2] for row in minutes) == 24
+    assert live.compact_live(spark, wh)
+    assert _rows(live.stream_minute_agg(spark, stream(), wh)) == minutes
+
+
 def test_minute_users_are_exact_beyond_the_range_of_sketches(spark):
     users = spark.range(70_000).selectExpr("timestamp'2026-03-01 10:00:00' AS event_time", "'a' AS page_id",
                                            "concat('u', id) AS user_id", "1L AS duration_ms", "0 AS is_bounce")

@@ -101,10 +101,14 @@ def minute_user_rows(rows: DataFrame) -> DataFrame:
                  F.sum("is_bounce").cast("long").alias("bounce_count")))
 
 
+def merge_minute_users(minute_users: DataFrame) -> DataFrame:
+    """One row per minute, page and user."""
+    return minute_users.groupBy("window_start", "page_id", "user_id").agg(*_sums())
+
+
 def minute_values(minute_users: DataFrame) -> DataFrame:
     """Per minute and page: views, view time, exact distinct users and bounces."""
-    once = minute_users.groupBy("window_start", "page_id", "user_id").agg(*_sums())
-    return (once.groupBy("window_start", "page_id")
+    return (merge_minute_users(minute_users).groupBy("window_start", "page_id")
             .agg(*_sums(), F.count("user_id").alias("unique_users"))
             .select("window_start", "page_id", "view_count", "total_duration", "unique_users", "bounce_count"))
 
