@@ -30,6 +30,24 @@ def test_raw_sink_round_trip_and_month_folders(spark, sf0001):
     assert "PartitionFilters" in plan and "202602" in plan
 
 
+def test_loads_store_repeated_positions_once_and_the_sink_keeps_them_unless_told(spark, tmp_path):
+    # Messages made up for the test; each stands at its position three times.
+    good = '{"page_id":"a","user_id":"u","view_duration_ms":5,"timestamp":"2026-02-01T10:00:00Z"}'
+    rows = [(p, o, "k", text) for p in (0, 1) for o, text in enumerate([good, good, "broken", None])]
+    topic = spark.createDataFrame(rows * 3, "partition int, offset long, msg_key string, payload string").withColumn(
+        "broker_time", F.lit("2026-02-01").cast("timestamp"))
+    wh = Warehouse(str(tmp_path / "warehouse"))
+    stored = loads.ingest(spark, topic, wh, "2026-03-03T00:00:00Z")
+    # Re-sent copies at offsets or in partitions of their own stay.
+    assert sorted(tuple(r) for r in stored.select("kafka_partition", "kafka_offset").collect()) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    letters = loads.committed(spark, wh, wh.dead_letters).select("kafka_partition", "kafka_offset", "raw_message")
+    assert sorted(tuple(r) for r in letters.collect()) == [(0, 2, "broken"), (0, 3, ""), (1, 2, "broken"), (1, 3, "")]
+    twice = stored.unionByName(stored)
+    for once, count in ((False, 8), (True, 4)):
+        sinks.write_raw_table(twice, f"{tmp_path}/{once}", once=once)
+        assert spark.read.parquet(f"{tmp_path}/{once}").count() == count
+
+
 def test_encode_then_decode_gives_back_rows(spark, sf0001):
     raw = read_table(spark, sf0001, "raw_views")
     msgs = encode_messages(raw).select(F.col("kafka_partition").alias("partition"),
