@@ -11,6 +11,7 @@ from viewlake.operators.decode import decode_messages
 from viewlake.operators.project import project_raw
 from viewlake.operators.validate import with_reason
 from viewlake.plans.warehouse import Warehouse
+from viewlake.schemas import TOPIC_SCHEMA
 from viewlake.sources.tables import read_topic, topic_stream
 from viewlake.sources.topic import distinct_positions
 from viewlake.streaming import batches, delivery, ingest
@@ -152,3 +153,34 @@ def test_messages_of_a_partition_a_day_behind_are_stored(spark, tmp_path):
     assert (stored(), once()) == ((40, 10), 50)
     _land(spark, folder, spark.read.parquet(folder).filter("offset < 5"))
     assert (stored(), once()) == ((40, 10), 50)
+
+
+def test_each_micro_batch_is_decoded_once(spark, tmp_path, monkeypatch):
+    """Invented messages in two micro-batches, the second of them replayed. Tables are looked up in and then written to."""
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            decoded.add(rows.num_rows)
+            yield rows
+
+    monkeypatch.setattr(ingest, "decode_messages", lambda df: decode_messages(df.mapInArrow(counted, df.schema)))
+    good = '{"page_id":"a","view_duration_ms":5,"timestamp":"2026-01-01T00:00:00Z"}'
+    wh = Warehouse(str(tmp_path / "warehouse"))
+    for batch_id in (0, 1, 1):
+        # Offsets 8 and 9 come in both batches, and two rows of the second have no offset.
+        rows = [(0, k, "k", good if k % 5 else "broken", None) for k in range(8 * batch_id, 8 * batch_id + 10)]
+        rows += [(0, None, "k", good, None)] * 2 * batch_id
+        ingest.ingest_batch(spark.createDataFrame(rows, TOPIC_SCHEMA), batch_id, wh)
+    assert decoded.value == 10 + 11 + 11
+    stored = lambda path: sorted((r[0] is None, r[0]) for r in spark.read.parquet(path).select("kafka_offset").collect())
+    assert stored(wh.raw) == [(False, k) for k in range(18) if k % 5] + [(True, None)]
+    assert stored(wh.dead_letters) == [(False, k) for k in range(0, 18, 5)]
+    assert ingest.stored_minute_states(spark, wh).agg(F.sum("view_count")).first()[0] == 15
+
+
+def test_a_stream_can_begin_with_rejected_messages_only(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "warehouse"))
+    ingest.ingest_batch(spark.createDataFrame([(0, 1, "k", "broken", None)], TOPIC_SCHEMA), 0, wh)
+    assert spark.read.parquet(wh.dead_letters).count() == 1
+    assert ingest.stored_minute_states(spark, wh).count() == 0
